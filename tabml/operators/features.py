@@ -8,8 +8,8 @@ same ranking as a table without sending anything to the driver.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import (IndexToString, OneHotEncoder, StringIndexer,
-                                VectorAssembler)
+from pyspark.ml.feature import (IndexToString, OneHotEncoder, SQLTransformer,
+                                StringIndexer, StringIndexerModel, VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -66,7 +66,9 @@ def encoding_stages(categorical, numeric, handle_invalid: str = "error",
     vec = [f"{c}__vec" for c in categorical]
     stages = []
     if categorical:
-        stages.append(StringIndexer(inputCols=categorical, outputCols=idx,
+        stages.append(category_text_stage(categorical))
+        stages.append(StringIndexer(inputCols=[f"{c}__txt" for c in categorical],
+                                    outputCols=idx,
                                     handleInvalid=handle_invalid,
                                     stringOrderType="frequencyDesc"))
         stages.append(OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True,
@@ -78,6 +80,29 @@ def encoding_stages(categorical, numeric, handle_invalid: str = "error",
     return stages
 
 
+TEXT_PREFIX = "="
+
+
+def category_text_stage(cols) -> SQLTransformer:
+    """Pipeline stage adding ``<c>__txt`` = '=' || text of ``c`` for each column.
+
+    Dictionary labels become attribute names in the one-hot metadata, which may
+    not be empty; the common prefix keeps the empty string a valid category
+    and leaves the frequency ranking and its tie order unchanged.
+    """
+    exprs = ", ".join(f"concat('{TEXT_PREFIX}', CAST(`{c}` AS STRING)) AS `{c}__txt`"
+                      for c in cols)
+    return SQLTransformer(statement=f"SELECT *, {exprs} FROM __THIS__")
+
+
+def dictionary_labels(pipeline_model):
+    """The fitted dictionaries, one list of raw category texts per column."""
+    for stage in pipeline_model.stages:
+        if isinstance(stage, StringIndexerModel):
+            return [[v[len(TEXT_PREFIX):] for v in labels] for labels in stage.labelsArray]
+    return []
+
+
 def fit_encoder(df: DataFrame, categorical, numeric, handle_invalid: str = "error",
                 features: str = "features", numeric_first: bool = False):
     """Fit the encoding stages on ``df`` and return the PipelineModel."""
@@ -91,17 +116,14 @@ def one_hot_arrays(df: DataFrame, cols, suffix: str = "_vec") -> DataFrame:
     A column with a single distinct value cannot be encoded and fails the job.
     """
     cols = list(cols)
-    idx = [f"{c}__idx" for c in cols]
-    vec = [f"{c}__ohe" for c in cols]
-    indexer = StringIndexer(inputCols=cols, outputCols=idx, handleInvalid="error",
-                            stringOrderType="frequencyDesc").fit(df)
-    for c, labels in zip(cols, indexer.labelsArray):
+    stages = encoding_stages(cols, [])[:-1]
+    model = Pipeline(stages=stages).fit(df)
+    for c, labels in zip(cols, dictionary_labels(model)):
         if len(labels) < 2:
             raise ValueError(f"column {c} has a single value and cannot be one-hot encoded")
-    encoded = OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True).fit(
-        indexer.transform(df)).transform(indexer.transform(df))
-    return encoded.withColumns({f"{c}{suffix}": vector_to_array(v)
-                                for c, v in zip(cols, vec)}).drop(*idx, *vec)
+    out = model.transform(df)
+    return out.withColumns({f"{c}{suffix}": vector_to_array(f"{c}__vec") for c in cols}).drop(
+        *[f"{c}__{k}" for c in cols for k in ("txt", "idx", "vec")])
 
 
 def assemble_features(df: DataFrame, cols, out: str = "features") -> DataFrame:
@@ -117,12 +139,11 @@ def feature_names(encoder_model, categorical, numeric, prefix_sep: str = "=",
     Taken from the fitted dictionaries, in the one-hot order (last label dropped,
     or all labels kept when unseen values are kept as zeros).
     """
-    indexer = encoder_model.stages[0] if categorical else None
     names = list(numeric) if numeric_first else []
-    if indexer is not None:
-        ohe = encoder_model.stages[1]
-        keep_invalid = ohe.getHandleInvalid() == "keep"
-        for c, labels in zip(categorical, indexer.labelsArray):
+    if categorical:
+        keep_invalid = any(getattr(st, "getHandleInvalid", lambda: "")() == "keep"
+                           for st in encoder_model.stages if isinstance(st, StringIndexerModel))
+        for c, labels in zip(categorical, dictionary_labels(encoder_model)):
             kept = labels if keep_invalid else labels[:-1]
             names.extend(f"{c}{prefix_sep}{v}" for v in kept)
     if not numeric_first:

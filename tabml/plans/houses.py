@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.functions.columns import keyed_unit, month_start, ratio, sale_day
-from tabml.operators.features import (encoding_stages, feature_names,
+from tabml.operators.features import (dictionary_labels, encoding_stages,
                                       frequency_dictionary, one_hot_arrays)
 from tabml.operators.metrics import regression_metrics
 from tabml.operators.models import fit_elastic_net, linear_estimator, model_coefficients
@@ -274,9 +274,9 @@ def _one_hot_sql(c):
 
 HOUSE_ONE_HOT_SQL = f"""
 SELECT s.id, s.date,
-  list_transform(range(c.k - 1), i -> CASE WHEN i = c.idx THEN 1.0 ELSE 0.0 END) AS condition_vec,
-  list_transform(range(g.k - 1), i -> CASE WHEN i = g.idx THEN 1.0 ELSE 0.0 END) AS grade_vec,
-  list_transform(range(z.k - 1), i -> CASE WHEN i = z.idx THEN 1.0 ELSE 0.0 END) AS zipcode_vec
+  list_transform(range(c.k - 1), lambda i: CASE WHEN i = c.idx THEN 1.0 ELSE 0.0 END) AS condition_vec,
+  list_transform(range(g.k - 1), lambda i: CASE WHEN i = g.idx THEN 1.0 ELSE 0.0 END) AS grade_vec,
+  list_transform(range(z.k - 1), lambda i: CASE WHEN i = z.idx THEN 1.0 ELSE 0.0 END) AS zipcode_vec
 FROM house_sales s
 JOIN {_one_hot_sql('condition')} c ON CAST(s.condition AS VARCHAR) = c.value
 JOIN {_one_hot_sql('grade')} g ON CAST(s.grade AS VARCHAR) = g.value
@@ -402,7 +402,7 @@ def fit_price_model(train: DataFrame, handle_invalid: str = "skip", seed: int =
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import VectorAssembler
     vec = [f"{c}__vec" for c in CATEGORY_COLUMNS]
-    stages = encoding_stages(CATEGORY_COLUMNS, [], handle_invalid=handle_invalid)[:2]
+    stages = encoding_stages(CATEGORY_COLUMNS, [], handle_invalid=handle_invalid)[:-1]
     stages.append(VectorAssembler(inputCols=PRICE_NUMERIC + vec + PRICE_AFTER,
                                   outputCol="features", handleInvalid="error"))
     encoder = Pipeline(stages=stages).fit(train)
@@ -411,10 +411,9 @@ def fit_price_model(train: DataFrame, handle_invalid: str = "skip", seed: int =
     result = tune(lambda r, a: linear_estimator(r, a), param_grid(PRICE_REGS, PRICE_L1),
                   encoded, score=r2_score, seed=seed, train_share=TRAIN_SHARE,
                   split_cols=["id"], parallelism=parallelism)
-    indexer = encoder.stages[0]
     names = list(PRICE_NUMERIC)
     keep = handle_invalid == "keep"
-    for c, labels in zip(CATEGORY_COLUMNS, indexer.labelsArray):
+    for c, labels in zip(CATEGORY_COLUMNS, dictionary_labels(encoder)):
         names.extend(f"{c}={v}" for v in (labels if keep else labels[:-1]))
     names.extend(PRICE_AFTER)
     return {"encoder": encoder, "tuning": result, "names": names, "encoded_train": encoded}
@@ -488,10 +487,9 @@ def house_price_score_new_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
         fit["later"] = later
         return fit
     fit = cached(spark, ("house_price_new_sales", sf_dir), build)
-    indexer = fit["encoder"].stages[0]
     scored = fit["tuning"].best_model.transform(fit["encoder"].transform(fit["later"]))
     unseen = F.lit(False)
-    for c, labels in zip(CATEGORY_COLUMNS, indexer.labelsArray):
+    for c, labels in zip(CATEGORY_COLUMNS, dictionary_labels(fit["encoder"])):
         unseen = unseen | (F.col(f"{c}__idx") >= float(len(labels)))
     return scored.select("id", "date", F.col("label").cast("double"),
                          F.col("prediction").cast("double"), unseen.alias("unseen"))
