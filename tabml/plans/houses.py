@@ -269,18 +269,24 @@ def _one_hot_sql(c):
     return f"""(SELECT CAST({c} AS VARCHAR) AS value,
          row_number() OVER (ORDER BY COUNT(*) DESC, CAST({c} AS VARCHAR)) - 1 AS idx,
          COUNT(*) OVER () AS k
-       FROM house_sales GROUP BY {c})"""
+       FROM house_sales WHERE {c} IS NOT NULL GROUP BY {c})"""
 
 
 HOUSE_ONE_HOT_SQL = f"""
 SELECT s.id, s.date,
-  list_transform(range(c.k - 1), lambda i: CASE WHEN i = c.idx THEN 1.0 ELSE 0.0 END) AS condition_vec,
-  list_transform(range(g.k - 1), lambda i: CASE WHEN i = g.idx THEN 1.0 ELSE 0.0 END) AS grade_vec,
-  list_transform(range(z.k - 1), lambda i: CASE WHEN i = z.idx THEN 1.0 ELSE 0.0 END) AS zipcode_vec
+  CASE WHEN s.condition IS NOT NULL THEN
+    list_transform(range(c.k - 1), lambda i: CASE WHEN i = c.idx THEN 1.0 ELSE 0.0 END) END
+    AS condition_vec,
+  CASE WHEN s.grade IS NOT NULL THEN
+    list_transform(range(g.k - 1), lambda i: CASE WHEN i = g.idx THEN 1.0 ELSE 0.0 END) END
+    AS grade_vec,
+  CASE WHEN s.zipcode IS NOT NULL THEN
+    list_transform(range(z.k - 1), lambda i: CASE WHEN i = z.idx THEN 1.0 ELSE 0.0 END) END
+    AS zipcode_vec
 FROM house_sales s
-JOIN {_one_hot_sql('condition')} c ON CAST(s.condition AS VARCHAR) = c.value
-JOIN {_one_hot_sql('grade')} g ON CAST(s.grade AS VARCHAR) = g.value
-JOIN {_one_hot_sql('zipcode')} z ON CAST(s.zipcode AS VARCHAR) = z.value
+LEFT JOIN {_one_hot_sql('condition')} c ON CAST(s.condition AS VARCHAR) = c.value
+LEFT JOIN {_one_hot_sql('grade')} g ON CAST(s.grade AS VARCHAR) = g.value
+LEFT JOIN {_one_hot_sql('zipcode')} z ON CAST(s.zipcode AS VARCHAR) = z.value
 """
 
 
