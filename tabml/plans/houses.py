@@ -298,12 +298,18 @@ def _sales_once(spark, sf_dir):
 
 
 def house_monthly_price_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Sales, exact median and mean price per calendar month of sale."""
+    """Sales, exact median and mean price per calendar month of sale.
+
+    Prices are first counted per (month, price) with map-side combine; one
+    aggregate over those counts then gives the sales, the weighted mean and the
+    exact median, with no second scan or join.
+    """
     s = _sales_once(spark, sf_dir).select(month_start(sale_day("date")).alias("month"), "price")
-    counts = s.groupBy("month").agg(F.count(F.lit(1)).cast("bigint").alias("sales"),
-                                    F.avg("price").alias("mean_price"))
-    med = exact_median_by(s, ["month"], "price").withColumnRenamed("median", "median_price")
-    return counts.join(med, "month").select("month", "sales", "median_price", "mean_price")
+    counted = s.groupBy("month", "price").agg(F.count(F.lit(1)).alias("_w"))
+    return counted.groupBy("month").agg(
+        F.sum("_w").cast("bigint").alias("sales"),
+        F.expr("percentile(price, 0.5, _w)").alias("median_price"),
+        (F.sum(F.col("price") * F.col("_w")) / F.sum("_w")).alias("mean_price"))
 
 
 HOUSE_MONTHLY_PRICE_TREND_SQL = """

@@ -17,7 +17,7 @@ from tabml.functions.columns import country_group, keyed_unit, label_at_least
 from tabml.operators.features import category_text_stage, dictionary_labels, frequency_dictionary
 from tabml.operators.models import fit_decision_tree, fit_random_forest, tree_rules
 from tabml.operators.prepare import set_aside_nulls
-from tabml.operators.stats import approx_quantiles, spread
+from tabml.operators.stats import spread
 from tabml.plans.common import cached, table
 
 SPLIT_SEED = 42
@@ -142,14 +142,12 @@ FROM r
 
 
 def trial_seconds_median_approx(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Per rebill period: exact counts and an approximate median of watch time."""
+    """Per rebill period: exact counts and an approximate median of watch time, in one pass."""
     t = _trials(spark, sf_dir)
-    q = approx_quantiles(t, ["rebill_period"], "seconds_watched", [0.5])
-    counts = t.groupBy("rebill_period").agg(
-        F.count("seconds_watched").cast("bigint").alias("watched"))
-    return (q.join(counts, q["rebill_period"].eqNullSafe(counts["rebill_period"]))
-             .select(q["rebill_period"], F.col("_n").cast("bigint").alias("trials"), "watched",
-                     F.col("_q")[0].cast("int").alias("median_seconds")))
+    return t.groupBy("rebill_period").agg(
+        F.count(F.lit(1)).cast("bigint").alias("trials"),
+        F.count("seconds_watched").cast("bigint").alias("watched"),
+        F.percentile_approx("seconds_watched", 0.5, 10000).cast("int").alias("median_seconds"))
 
 
 def trial_country_legend(spark: SparkSession, sf_dir: str) -> DataFrame:

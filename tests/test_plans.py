@@ -70,6 +70,14 @@ def test_approximations_within_bounds(spark, data_root):
         for pct, v in ((25, q[zipcode].p25), (50, q[zipcode].p50), (75, q[zipcode].p75)):
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(r - pct / 100 * n) for r in ranks) <= max(1, 0.01 * n)
+    watched = duck_rows("""SELECT rebill_period, LIST(seconds_watched ORDER BY seconds_watched)
+                           FROM free_trials WHERE seconds_watched IS NOT NULL GROUP BY 1""", path)
+    med = {r.rebill_period: r for r in trials.trial_seconds_median_approx(spark, path).collect()}
+    for period, values in watched:
+        n = len(values)
+        assert med[period].watched == n
+        ranks = [i + 1 for i, x in enumerate(values) if x == med[period].median_seconds]
+        assert ranks and min(abs(r - 0.5 * n) for r in ranks) <= max(1, 0.01 * n)
 
 
 def test_tuned_models_meet_quality(spark, data_root):
