@@ -335,7 +335,7 @@ def _tuned(spark, sf_dir, kind):
         train = spread(train)
         enc = _encoder_pipeline(handle_invalid="skip").fit(train)
         encoded = enc.transform(train).select("customer_id", "observation_date", "label",
-                                              "features").persist()
+                                              "features")
         if kind == "views":
             make, score = linear_estimator, r2_score
         else:
