@@ -334,16 +334,22 @@ def _tuned(spark, sf_dir, kind):
         train, holdout = row_split(used, used.columns, SPLIT_SEED, TRAIN_SHARE)
         train = spread(train)
         enc = _encoder_pipeline(handle_invalid="skip").fit(train)
+        raw = CATEGORICAL + NUMERIC
         encoded = enc.transform(train).select("customer_id", "observation_date", "label",
-                                              "features")
+                                              "features", *raw)
         if kind == "views":
             make, score = linear_estimator, r2_score
         else:
             make, score = logistic_estimator, accuracy_score
-        result = tune(make, param_grid(REGS, L1S), encoded, score=score, seed=INNER_SEED,
-                      train_share=TRAIN_SHARE, split_cols=["customer_id", "observation_date",
-                                                           "label", "features"],
-                      parallelism=6)
+        # persisted only while the grid and the refit read it, then released
+        encoded = encoded.persist()
+        try:
+            result = tune(make, param_grid(REGS, L1S), encoded, score=score, seed=INNER_SEED,
+                          train_share=TRAIN_SHARE,
+                          split_cols=["customer_id", "observation_date", "label"] + raw,
+                          parallelism=6)
+        finally:
+            encoded.unpersist()
         return {"encoder": enc, "tuning": result, "encoded_train": encoded,
                 "holdout": holdout, "set_aside": aside}
     return cached(spark, (f"{kind}_tuned", sf_dir), build)
