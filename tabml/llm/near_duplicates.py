@@ -7,11 +7,11 @@ linked when the Jaccard similarity of their sets reaches `percent` / 100.
    minima, and a packed signature that keeps only the two low bits of each minimum.
    Documents with equal sets form a class at once, however many there are.
 2. Classes that share a band hash are candidates. Every class is first compared with the
-   least class of its bucket, so a bucket of n classes makes n - 1 pairs. Only classes that
-   are still outside their bucket's component are then compared with the rest of it.
+   hub of its bucket, so a bucket of n classes makes n - 1 pairs.
 3. The similarity of a candidate pair is estimated by counting the equal low bits, corrected
    for chance collisions. Pairs that come near the threshold are confirmed on the full sets.
-4. Confirmed links are joined into components.
+4. Confirmed links are joined into components. Classes that are then outside the component of
+   their bucket's hub are compared with the others of their buckets by an exact filter.
 
 With 25 bands of 5 minima, a pair at similarity 0.8 shares no band with probability 5e-5, and one
 at 0.85 with 4e-7.
@@ -33,6 +33,9 @@ MINIMA = 128
 SIGNATURE_LONGS = MINIMA * 2 // 64
 #: How far an estimate may fall below the threshold: over four standard deviations.
 MARGIN = 0.18
+#: Counters that order the members of sets by rarity.
+COUNTERS = 1 << 16
+HUB_ORDERS = 4
 
 
 class _Signer:
@@ -89,7 +92,7 @@ class _Signer:
         }
 
 
-class _Sets:
+class _SetsOf:
     """The distinct shingle hashes of a batch of texts, with the key of each set."""
 
     def __init__(self, width: int):
@@ -116,23 +119,69 @@ def estimated_similarity(a: Column, b: Column) -> Column:
     return (F.lit(1.0) - differ / F.lit(MINIMA) - F.lit(0.25)) / F.lit(0.75)
 
 
-def _confirm(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
-    pairs = checkpointed(pairs.select("a", "b").distinct())
-    wanted = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
-    wanted = nodes.select("node", "least_id", "k1", "k2").join(wanted, "node")
-    texts = docs.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("least_id"))
-    sets = map_batches(texts.select("node", "k1", "k2", "text"), _Sets(width),
-                       "node long, same boolean, members array<long>")
+def _sets(nodes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """Full sets (node, members) of some `nodes` (node, least_id, k1, k2)."""
+    texts = docs.select("doc_id", "text").join(nodes.select("node", "least_id", "k1", "k2"), F.col("doc_id") == F.col("least_id"))
+    sets = map_batches(texts.select("node", "k1", "k2", "text"), _SetsOf(width), "node long, same boolean, members array<long>")
     # an id that several texts carry brings each of them; only the class's own text counts
-    sets = sets.filter("same").dropDuplicates(["node"]).select("node", "members")
-    left = sets.select(F.col("node").alias("a"), F.col("members").alias("x"))
-    right = sets.select(F.col("node").alias("b"), F.col("members").alias("y"))
+    return sets.filter("same").dropDuplicates(["node"]).select("node", "members")
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full sets are similar enough."""
     common = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(left, "a").join(right, "b")
+    return (pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
             .filter(common * 100 >= (F.size("x") + F.size("y") - common) * percent).select("a", "b"))
 
 
+class _Rarest:
+    """The first members of each set, rarest first: as many as could hold the first common one."""
+
+    def __init__(self, counts: np.ndarray, percent: int):
+        self.counts, self.percent = counts, percent
+
+    def __call__(self, batch: pa.RecordBatch) -> dict:
+        bounds, values = np.asarray(batch["members"].offsets, np.int64), np.asarray(batch["members"].values)
+        members, places, rows = [], [], []
+        for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
+            own = values[a:b]
+            own = own[np.lexsort((own, self.counts[own & (COUNTERS - 1)]))][:len(own) - -(-len(own) * self.percent // 100) + 1]
+            members.append(own), places.append(np.arange(1, len(own) + 1)), rows.append(np.full(len(own), i))
+        rows = np.concatenate(rows)
+        return {"member": np.concatenate(members), "place": np.concatenate(places), "size": np.diff(bounds)[rows],
+                **{c: batch[c].take(pa.array(rows)) for c in ("node", "part", "apart")}}
+
+
+def _occurrences(batch: pa.RecordBatch) -> dict:
+    bounds = np.asarray(batch["members"].offsets)
+    slots, n = np.unique(np.asarray(batch["members"].values)[bounds[0]:bounds[-1]] & (COUNTERS - 1), return_counts=True)
+    return {"slot": slots, "n": n}
+
+
+def _links_between(found: DataFrame, percent: int) -> DataFrame:
+    """Links between `found` (node, part, apart, members) of different parts, one of them `apart`.
+
+    With members in one order, rarest first, sets that must have `least` members in common have the
+    first of these within the first size - least + 1 of each. Only pairs that meet there are
+    compared. Any common order gives every link; the counts, kept in a table of fixed
+    size, only make the order a good one. Variants of one text differ in their rarest members, so
+    a large group of them makes few pairs.
+    """
+    counts = np.zeros(COUNTERS, np.int64)
+    seen = map_batches(found.select("members"), _occurrences, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    counts[seen["slot"]] = seen["n"]
+    first = checkpointed(map_batches(found, _Rarest(counts, percent),
+                                     "member long, place long, size long, node long, part long, apart boolean"))
+    left = first.filter("apart").select("member", *(F.col(c).alias(f"{c}_a") for c in ("node", "part", "place", "size")))
+    right = first.select("member", *(F.col(c).alias(f"{c}_b") for c in ("node", "part", "place", "size", "apart")))
+    least = F.ceil((F.col("size_a") + F.col("size_b")) * percent / (100 + percent) - 1e-9)
+    pairs = left.join(right, "member").filter(
+        (F.col("part_a") != F.col("part_b")) & (~F.col("apart_b") | (F.col("node_a") < F.col("node_b")))
+        & (F.col("place_a") <= F.col("size_a") - least + 1) & (F.col("place_b") <= F.col("size_b") - least + 1))
+    pairs = pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
+    return _similar(pairs, found.select("node", "members"), percent)
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
     """Returns (doc_id, n_shingles, component_id, kept) for each row of `docs` (doc_id, text, ...).
 
@@ -152,33 +201,29 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
         .agg(F.min("doc_id").alias("least_id"), F.first("bands").alias("bands"), F.first("signature").alias("signature"))
         .withColumn("node", F.monotonically_increasing_id()))
     members = nodes.select(F.explode("bands").alias("band"), "node")
-    shared = members.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("n")).filter("n > 1").select("band", "hub")
+    # the least by one of a few orders, so that buckets of one large group have different hubs
+    order = F.struct(F.xxhash64("node", F.pmod("band", F.lit(HUB_ORDERS))), "node")
+    shared = (members.groupBy("band").agg(F.min(order).alias("least"), F.count("*").alias("n")).filter("n > 1")
+              .select("band", F.col("least.node").alias("hub")))
     members = checkpointed(members.join(shared, "band"))
 
-    def near(pairs: DataFrame) -> DataFrame:
-        signature = nodes.select("node", "signature")
-        both = (pairs.distinct().join(signature.toDF("a", "x"), "a").join(signature.toDF("b", "y"), "b"))
-        return both.filter(estimated_similarity(F.col("x"), F.col("y")) >= percent / 100 - MARGIN).select("a", "b")
-
-    spokes = members.filter("node <> hub").select(F.col("node").alias("a"), F.col("hub").alias("b"))
-    links = checkpointed(_confirm(near(spokes), nodes, docs, width, percent))
-    parts = checkpointed(connected_components(links))
-
-    # what its bucket's hub did not reach is compared with every class of another component
+    signature = nodes.select("node", "signature")
+    spokes = members.filter("node <> hub").select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()
+    spokes = checkpointed(
+        spokes.join(signature.toDF("a", "x"), "a").join(signature.toDF("b", "y"), "b")
+        .filter(estimated_similarity(F.col("x"), F.col("y")) >= percent / 100 - MARGIN).select("a", "b"))
+    ends = spokes.select(F.col("a").alias("node")).unionByName(spokes.select(F.col("b").alias("node"))).distinct()
+    parts = checkpointed(connected_components(_similar(spokes, _sets(nodes.join(ends, "node"), docs, width), percent)))
+
+    # a bucket that is not one component by now is compared further, apart from its hub's component
     part = members.join(parts, "node", "left").withColumn("part", F.coalesce("component", "node"))
     hubs = parts.select(F.col("node").alias("hub"), F.col("component").alias("hub_part"))
-    part = checkpointed(part.join(hubs, "hub", "left").withColumn("hub_part", F.coalesce("hub_part", "hub"))
-                        .select("band", "node", "hub", "part", "hub_part"))
-    apart = part.filter("part <> hub_part").select("band", F.col("node").alias("a"), F.col("part").alias("part_a"))
-    others = part.filter("node <> hub").select("band", F.col("node").alias("b"), F.col("part").alias("part_b"), "hub_part")
-    signature = nodes.select("node", "signature")
-    apart = apart.join(signature.toDF("a", "x"), "a")
-    others = (others.join(apart.select("band").distinct(), "band", "left_semi")
-              .join(signature.toDF("b", "y"), "b"))
-    rest = apart.join(others, "band").filter(
-        (F.col("part_a") != F.col("part_b")) & ((F.col("part_b") == F.col("hub_part")) | (F.col("a") < F.col("b")))
-        & (estimated_similarity(F.col("x"), F.col("y")) >= percent / 100 - MARGIN))
-    more = checkpointed(_confirm(rest, nodes, docs, width, percent))
+    part = checkpointed(part.join(hubs, "hub", "left").select(
+        "band", "node", "part", (F.col("part") != F.coalesce("hub_part", "hub")).alias("apart")))
+    open_ = part.join(part.filter("apart").select("band").distinct(), "band", "left_semi")
+    open_ = checkpointed(open_.groupBy("node", "part").agg(F.max("apart").alias("apart")))
+    found = checkpointed(open_.join(_sets(nodes.join(open_, "node"), docs, width), "node"))
+    more = _links_between(found, percent)
     parts = connected_components(parts.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
     labelled = nodes.select("node", "k1", "k2", "least_id").join(parts, "node", "left").withColumn(
