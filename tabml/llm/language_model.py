@@ -85,7 +85,12 @@ class Vocabulary:
 
 def vocabulary(counts: DataFrame, texts: int) -> Vocabulary:
     """What every task needs of `counts`; its size doesn't depend on the corpus."""
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
+    # words by sixteenths of a doubling of their count: as many of the highest steps as FREQUENT allows
+    step = F.floor(F.log2("n") * 16)
+    steps = counts.groupBy(step.alias("step")).count().toPandas().sort_values("step", ascending=False)
+    whole = steps["step"][steps["count"].cumsum() <= FREQUENT]
+    top = counts.filter(step >= (int(whole.min()) if len(whole) else 1 << 20)).toPandas()
+    top = top.sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
     top["symbol"] = np.where(np.arange(len(top)) < SYMBOLS, np.arange(len(top)), SYMBOLS + top["class"])
     own, classes = top[:SYMBOLS], np.zeros((2, CLASSES), np.int64)
     for c, n, distinct in counts.groupBy("class").agg(F.sum("n"), F.count("*")).collect():
@@ -129,25 +134,28 @@ class LogBilinear:
     def train(self, target: np.ndarray, one: np.ndarray, two: np.ndarray, shares: np.ndarray, past: np.ndarray,
               rng: np.random.Generator, rate: float = 0.08) -> None:
         """One pass in small batches. Each batch shares its noise; `past` holds the squared slopes so far."""
-        log_noise, slope = np.log(shares * NOISE), np.zeros_like(self.flat)
+        log_noise, slope = np.log(shares * NOISE).astype(np.float32), np.zeros_like(self.flat)
         own = LogBilinear(slope)
-        for i in range(0, len(target), BATCH):
+        noises = np.searchsorted(np.cumsum(shares)[:-1], rng.random((len(target) // BATCH + 1, NOISE)))
+        for noise, i in zip(noises, range(0, len(target), BATCH)):
             w, a, b = target[i:i + BATCH], one[i:i + BATCH], two[i:i + BATCH]
-            noise = rng.choice(END + 1, NOISE, p=shares)
             va, vb, vw, vn = self.vectors[a], self.vectors[b], self.vectors[w], self.vectors[noise]
             guess = va @ self.maps[0] + vb @ self.maps[1]
-            real = 1 / (1 + np.exp(np.clip((guess * vw).sum(axis=1) + self.bias[w] - log_noise[w], -30, 30)))
-            false = -1 / (1 + np.exp(-np.clip(guess @ vn.T + self.bias[noise] - log_noise[noise], -30, 30)))
+            real = 1 / (1 + np.exp(np.minimum(np.einsum("ij,ij->i", guess, vw) + (self.bias[w] - log_noise[w]), 30)))
+            false = -1 / (1 + np.exp(np.minimum(guess @ -vn.T - (self.bias[noise] - log_noise[noise]), 30)))
             pull = real[:, None] * vw + false @ vn
-            rows = np.concatenate([w, a, b, noise])
             parts = np.concatenate([real[:, None] * guess, pull @ self.maps[0].T, pull @ self.maps[1].T, false.T @ guess])
-            cells = (rows[:, None] * SIZE + np.arange(SIZE)).ravel()
-            own.vectors[:] = np.bincount(cells, parts.ravel(), (END + 1) * SIZE).reshape(own.vectors.shape)
+            rows = np.concatenate([w, a, b, noise]).astype(np.uint16)
+            order = np.argsort(rows, kind="stable")
+            rows = rows[order]
+            starts = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
+            own.vectors[:] = 0
+            own.vectors[rows[starts]] = np.add.reduceat(parts[order], starts, axis=0)
             own.maps[0], own.maps[1] = va.T @ pull, vb.T @ pull
             own.bias[:] = np.bincount(w, real, END + 1) + np.bincount(noise, false.sum(axis=0), END + 1)
-            slope /= len(w) ** 0.5
-            past += slope**2
-            self.flat += rate * slope / np.sqrt(past + 1e-6)
+            slope *= len(w) ** -0.5
+            past += slope * slope
+            self.flat += rate * slope / np.sqrt(past)
 
     def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Scores by context place (context x symbol, the second without bias) and log normaliser by pair."""
@@ -166,7 +174,7 @@ def fit_language_model(docs: DataFrame, words: Vocabulary, rounds: int = ROUNDS)
 
     def trained(flat: np.ndarray):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, past, seen = LogBilinear(flat.copy()), np.full(len(flat), 1e-2), 0
+            own, past, seen = LogBilinear(flat.astype(np.float32)), np.full(len(flat), 1e-2, np.float32), 0
             rng = np.random.default_rng(9)
             for batch in batches:
                 for part in word_slices(batch["text"]):
@@ -175,7 +183,7 @@ def fit_language_model(docs: DataFrame, words: Vocabulary, rounds: int = ROUNDS)
                     own.train(*(s[order] for s in sequence), shares, past, rng)
                     seen += len(order)
             if seen:
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat), dtype=np.int32)), pa.array(own.flat * seen),
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat), dtype=np.int32)), pa.array(own.flat.astype(float) * seen),
                                                   pa.array(np.full(len(flat), seen))], names=["at", "value", "seen"])
         return run
 
