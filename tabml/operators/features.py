@@ -58,8 +58,9 @@ def encoding_stages(categorical, numeric, handle_invalid: str = "error",
 
     The assembled vector holds the one-hot blocks in the order of
     ``categorical`` and the ``numeric`` columns after them, or before them with
-    ``numeric_first``. With ``handle_invalid='keep'`` a value unseen when fitting
-    is encoded as all zeros instead of failing.
+    ``numeric_first``. With ``handle_invalid='keep'`` the indexer puts values unseen when
+    fitting into a category of their own. It comes last and is the one dropped, so
+    they are encoded as all zeros instead of failing.
     """
     categorical = list(categorical)
     idx = [f"{c}__idx" for c in categorical]
@@ -72,8 +73,7 @@ def encoding_stages(categorical, numeric, handle_invalid: str = "error",
                                     handleInvalid=handle_invalid,
                                     stringOrderType="frequencyDesc"))
         stages.append(OneHotEncoder(inputCols=idx, outputCols=vec, dropLast=True,
-                                    handleInvalid="keep" if handle_invalid == "keep"
-                                    else "error"))
+                                    handleInvalid="error"))
     inputs = list(numeric) + vec if numeric_first else vec + list(numeric)
     stages.append(VectorAssembler(inputCols=inputs, outputCol=features,
                                   handleInvalid="error"))

@@ -1,9 +1,9 @@
 """Model fitting, scoring and inspection on MLlib estimators.
 
-Least squares uses the normal-equation solver: one distributed pass gathers the
-feature Gram matrix and the solve (with an L1 term by OWL-QN on those statistics)
-runs on the driver over a p x p matrix, so a fit costs one scan whatever the
-penalty. Logistic regression and the trees are MLlib's distributed trainers.
+Least squares uses the normal-equation solver up to 4,096 features: one distributed
+pass gathers the feature Gram matrix, and the solve runs on the driver over a p x p
+matrix, so a fit costs one scan whatever the penalty. Wider models are fitted by
+distributed L-BFGS. Logistic regression and the trees are MLlib's distributed trainers.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 def linear_estimator(reg: float = 0.0, l1_ratio: float = 0.0, features: str = "features",
                      label: str = "label") -> LinearRegression:
     return LinearRegression(featuresCol=features, labelCol=label, regParam=float(reg),
-                            elasticNetParam=float(l1_ratio), solver="normal",
+                            elasticNetParam=float(l1_ratio), solver="auto",
                             standardization=True, fitIntercept=True)
 
 

@@ -230,3 +230,13 @@ def exact_median_by(df: DataFrame, group_cols, value: str) -> DataFrame:
     counted = df.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_w"))
     return counted.groupBy(*group_cols).agg(
         F.expr(f"percentile(`{value}`, 0.5, _w)").alias("median"))
+
+
+def deal_by_key(df: DataFrame, key: str, rows_each: int = 100_000) -> DataFrame:
+    """Partition by hash of ``key`` and order by it, in as many partitions as the row count asks.
+
+    A forest's bootstrap samples follow the partitions, so a fit on the result depends on
+    the rows alone, not on how they were stored or on the number of cores.
+    """
+    parts = max(8, -(-df.count() // rows_each))
+    return df.repartition(parts, key).sortWithinPartitions(key)

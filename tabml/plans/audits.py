@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tabml.functions.columns import country_group, ratio
 from tabml.plans.common import table
 
-CLEAN_CODE = r"^([A-Z]{2}|UNKNOWN)$"
+CLEAN_CODE = r"^([A-Z]{2}|UNKNOWN)\z"
 # Leading and trailing white space, as removed before suggesting a repair.
 EDGE_SPACE = r"^\s+|\s+$"
 

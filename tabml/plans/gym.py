@@ -42,7 +42,7 @@ def fit_gym_model(gym: DataFrame):
 
 def _fit(spark: SparkSession, sf_dir: str):
     return cached(spark, ("gym", sf_dir),
-                  lambda: fit_gym_model(table(spark, sf_dir, "gym_competitors")))
+                  lambda: fit_gym_model(table(spark, sf_dir, "gym_competitors")), "gym_competitors")
 
 
 def gym_scored(fit) -> DataFrame:

@@ -438,7 +438,7 @@ def _tuned(spark, sf_dir):
         fit = fit_price_model(train)
         fit.update({"train": train, "holdout": holdout, "set_aside": aside})
         return fit
-    return cached(spark, ("house_price", sf_dir), build)
+    return cached(spark, ("house_price", sf_dir), build, "house_sales")
 
 
 def _price_scored_holdout(fit):
@@ -498,7 +498,7 @@ def house_price_score_new_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
         fit = fit_price_model(train, handle_invalid="keep")
         fit["later"] = later
         return fit
-    fit = cached(spark, ("house_price_new_sales", sf_dir), build)
+    fit = cached(spark, ("house_price_new_sales", sf_dir), build, "house_sales")
     scored = fit["tuning"].best_model.transform(fit["encoder"].transform(fit["later"]))
     unseen = F.lit(False)
     for c, labels in zip(CATEGORY_COLUMNS, dictionary_labels(fit["encoder"])):

@@ -8,6 +8,8 @@ month, and current-state tables per subscriber.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -27,6 +29,7 @@ from tabml.operators.prepare import active_rows, dedupe_rows, row_split, set_asi
 from tabml.operators.stats import spread
 from tabml.operators.tuning import accuracy_score, grid_table, param_grid, r2_score, tune
 from tabml.plans.common import cached, table
+from tabml.session import shared_folder
 
 CATEGORICAL = ["payment_method_type", "country", "rebill_period_in_months"]
 NUMERIC = ["firstSub", "age", "all_time_views", "last_month_views"]
@@ -254,7 +257,7 @@ def views_least_squares_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
         encoded = enc.transform(used).select("customer_id", "observation_date", "label",
                                              "features")
         return {"encoder": enc, "model": fit_linear(encoded), "used": used}
-    fit = cached(spark, ("views_ols", sf_dir), build)
+    fit = cached(spark, ("views_ols", sf_dir), build, "chapter_views")
     scored = fit["model"].transform(fit["encoder"].transform(fit["used"]))
     return scored.select("customer_id", "observation_date", F.col("label").cast("int"),
                          F.col("prediction").cast("double"))
@@ -297,7 +300,7 @@ def _churn_logistic(spark, sf_dir):
         data = VectorAssembler(inputCols=CHURN_FEATURES, outputCol="features").transform(used)
         model = fit_logistic(data, 0.01, 0.0)
         return {"model": model, "data": data}
-    return cached(spark, ("churn_logistic", sf_dir), build)
+    return cached(spark, ("churn_logistic", sf_dir), build, "chapter_views")
 
 
 def churn_logistic_fit(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -352,7 +355,7 @@ def _tuned(spark, sf_dir, kind):
             encoded.unpersist()
         return {"encoder": enc, "tuning": result, "encoded_train": encoded,
                 "holdout": holdout, "set_aside": aside}
-    return cached(spark, (f"{kind}_tuned", sf_dir), build)
+    return cached(spark, (f"{kind}_tuned", sf_dir), build, "chapter_views")
 
 
 def _scored_holdout(fit):
@@ -557,9 +560,9 @@ def write_latest_observation(views: DataFrame, path: str) -> DataFrame:
 
 def subscriber_latest_observation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Latest observation day per subscriber and what was recorded on it, written as a table."""
-    from tabml.session import run_folder
-    return write_latest_observation(_views(spark, sf_dir),
-                                    run_folder(spark, "subscriber_latest_observation"))
+    source = hashlib.sha1(sf_dir.encode()).hexdigest()[:12]  # each source folder has its own table
+    return write_latest_observation(
+        _views(spark, sf_dir), f"{shared_folder(spark)}/tabml-tables/subscriber_latest_observation-{source}")
 
 
 SUBSCRIBER_LATEST_OBSERVATION_SQL = """

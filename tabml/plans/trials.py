@@ -17,7 +17,7 @@ from tabml.functions.columns import country_group, keyed_unit, label_at_least
 from tabml.operators.features import category_text_stage, dictionary_labels, frequency_dictionary
 from tabml.operators.models import fit_decision_tree, fit_random_forest, tree_rules
 from tabml.operators.prepare import set_aside_nulls
-from tabml.operators.stats import spread
+from tabml.operators.stats import deal_by_key
 from tabml.plans.common import cached, table
 
 SPLIT_SEED = 42
@@ -217,7 +217,7 @@ def _models(spark, sf_dir):
         enc = feature_pipeline().fit(kept)
         encoded = enc.transform(kept).select("trial_id", "label", "features")
         u = keyed_unit("trial_id", SPLIT_SEED)
-        train = spread(encoded.filter(u < TRAIN_SHARE)).persist()
+        train = deal_by_key(encoded.filter(u < TRAIN_SHARE), "trial_id").persist()
         holdout = encoded.filter(u >= TRAIN_SHARE)
         try:
             tree = fit_decision_tree(train, max_depth=3, seed=SPLIT_SEED)
@@ -226,7 +226,7 @@ def _models(spark, sf_dir):
             train.unpersist()
         return {"encoder": enc, "tree": tree, "forest": forest, "train": encoded.filter(
             u < TRAIN_SHARE), "holdout": holdout, "kept": kept, "set_aside": aside}
-    return cached(spark, ("trial_models", sf_dir), build)
+    return cached(spark, ("trial_models", sf_dir), build, "free_trials")
 
 
 def _both_predictions(fit, rows):
@@ -278,13 +278,13 @@ def trial_decision_tree(spark: SparkSession, sf_dir: str) -> DataFrame:
     def build():
         kept, _ = prepared_trials(_trials(spark, sf_dir))
         enc = feature_pipeline().fit(kept)
-        data = spread(enc.transform(kept)).persist()
+        data = deal_by_key(enc.transform(kept), "trial_id").persist()
         try:
             model = fit_decision_tree(data, max_depth=3, seed=SPLIT_SEED)
         finally:
             data.unpersist()
         return {"encoder": enc, "kept": kept, "model": model}
-    fit = cached(spark, ("trial_tree_all", sf_dir), build)
+    fit = cached(spark, ("trial_tree_all", sf_dir), build, "free_trials")
     return _score_all(fit["model"], fit)
 
 
@@ -293,13 +293,13 @@ def trial_random_forest(spark: SparkSession, sf_dir: str) -> DataFrame:
     def build():
         kept, _ = prepared_trials(_trials(spark, sf_dir))
         enc = feature_pipeline().fit(kept)
-        data = spread(enc.transform(kept)).persist()
+        data = deal_by_key(enc.transform(kept), "trial_id").persist()
         try:
             model = fit_random_forest(data, max_depth=3, num_trees=20, seed=SPLIT_SEED)
         finally:
             data.unpersist()
         return {"encoder": enc, "kept": kept, "model": model}
-    fit = cached(spark, ("trial_forest_all", sf_dir), build)
+    fit = cached(spark, ("trial_forest_all", sf_dir), build, "free_trials")
     return _score_all(fit["model"], fit)
 
 

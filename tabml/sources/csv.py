@@ -65,6 +65,22 @@ def list_data_files(spark: SparkSession, folder: str, suffix: str = ".csv"):
     return sorted(out)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as listings of its file system write it."""
+    jvm, fs, p = _jvm_fs(spark, path)
+    return fs.makeQualified(p).toString()
+
+
+def files_version(spark: SparkSession, path: str) -> int:
+    """A value that changes when a file under ``path`` is added, removed or rewritten."""
+    jvm, fs, p = _jvm_fs(spark, path)
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        st = files.next()
+        found.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return hash(tuple(sorted(found)))
+
+
 def read_header(spark: SparkSession, path: str) -> list:
     """Column names from the first line of one file (read through Hadoop, so any
     file system the cluster mounts works)."""

@@ -88,3 +88,34 @@ def test_latest_sale_upsert_is_order_free_and_idempotent(spark, scratch, data_ro
         F.countDistinct("date").alias("n")).select("id", "l.date", "l.price", "n").collect()}
     for id_, date, price, n in results[0]:
         assert (date, price, n) == (whole[id_].date, whole[id_].price, whole[id_].n)
+
+
+GYM_HEADER = "CompetitorID,Gender,Age,Height,Weight,NoOfReps\n"
+
+
+def test_incremental_load_loses_nothing(spark, scratch):
+    _write(f"{scratch}/inbox/monday/data.csv", GYM_HEADER + "1,M,30,180,80,50\n")
+    _write(f"{scratch}/inbox/tuesday/data.csv", GYM_HEADER + "2,F,31,170,60,55\nx2,F,31,170,60,55\n")
+    _write(f"{scratch}/inbox/wednesday/data.csv", GYM_HEADER)
+    args = (f"{scratch}/inbox", f"{scratch}/t", f"{scratch}/ledger", GYM_COMPETITORS)
+    assert len(load_new_batches(spark, *args)) == 3
+    assert load_new_batches(spark, *args) == []
+    assert sorted(r.CompetitorID for r in read_loaded(spark, f"{scratch}/t", GYM_COMPETITORS).collect()) == [1, 2]
+    rejected = spark.read.parquet(f"{scratch}/t_rejected").collect()
+    assert [r.raw_line for r in rejected] == ["x2,F,31,170,60,55"]
+
+
+def test_incremental_load_starts_with_an_empty_batch(spark, scratch):
+    _write(f"{scratch}/inbox/a.csv", GYM_HEADER)
+    args = (f"{scratch}/inbox", f"{scratch}/t", f"{scratch}/ledger", GYM_COMPETITORS)
+    assert len(load_new_batches(spark, *args)) == 1
+    assert load_new_batches(spark, *args) == []
+    assert read_loaded(spark, f"{scratch}/t", GYM_COMPETITORS).count() == 0
+
+
+def test_incremental_load_repeats_a_batch_that_was_not_recorded(spark, scratch):
+    _write(f"{scratch}/inbox/a.csv", GYM_HEADER + "1,M,30,180,80,50\n")
+    load_new_batches(spark, f"{scratch}/inbox", f"{scratch}/t", f"{scratch}/lost", GYM_COMPETITORS)
+    # stopped after the write: the ledger knows nothing of it
+    load_new_batches(spark, f"{scratch}/inbox", f"{scratch}/t", f"{scratch}/ledger", GYM_COMPETITORS)
+    assert read_loaded(spark, f"{scratch}/t", GYM_COMPETITORS).count() == 1
