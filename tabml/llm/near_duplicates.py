@@ -149,7 +149,7 @@ class _Rarest:
             members.append(own), places.append(np.arange(1, len(own) + 1)), rows.append(np.full(len(own), i))
         rows = np.concatenate(rows)
         return {"member": np.concatenate(members), "place": np.concatenate(places), "size": np.diff(bounds)[rows],
-                **{c: batch[c].take(pa.array(rows)) for c in ("node", "part", "apart")}}
+                **{c: batch[c].take(pa.array(rows)) for c in ("node", "part", "apart", "signature")}}
 
 
 def _occurrences(batch: pa.RecordBatch) -> dict:
@@ -159,7 +159,7 @@ def _occurrences(batch: pa.RecordBatch) -> dict:
 
 
 def _links_between(found: DataFrame, percent: int) -> DataFrame:
-    """Links between `found` (node, part, apart, members) of different parts, one of them `apart`.
+    """Links between `found` (node, part, apart, signature, members) of different parts, one of them `apart`.
 
     With members in one order, rarest first, sets that must have `least` members in common have the
     first of these within the first size - least + 1 of each. Only pairs that meet there are
@@ -170,14 +170,15 @@ def _links_between(found: DataFrame, percent: int) -> DataFrame:
     counts = np.zeros(COUNTERS, np.int64)
     seen = map_batches(found.select("members"), _occurrences, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
     counts[seen["slot"]] = seen["n"]
-    first = checkpointed(map_batches(found, _Rarest(counts, percent),
-                                     "member long, place long, size long, node long, part long, apart boolean"))
-    left = first.filter("apart").select("member", *(F.col(c).alias(f"{c}_a") for c in ("node", "part", "place", "size")))
-    right = first.select("member", *(F.col(c).alias(f"{c}_b") for c in ("node", "part", "place", "size", "apart")))
+    first = map_batches(found, _Rarest(counts, percent),
+                        "member long, place long, size long, node long, part long, apart boolean, signature array<long>")
+    left = first.filter("apart").select("member", *(F.col(c).alias(f"{c}_a") for c in ("node", "part", "place", "size", "signature")))
+    right = first.select("member", *(F.col(c).alias(f"{c}_b") for c in ("node", "part", "place", "size", "apart", "signature")))
     least = F.ceil((F.col("size_a") + F.col("size_b")) * percent / (100 + percent) - 1e-9)
     pairs = left.join(right, "member").filter(
         (F.col("part_a") != F.col("part_b")) & (~F.col("apart_b") | (F.col("node_a") < F.col("node_b")))
-        & (F.col("place_a") <= F.col("size_a") - least + 1) & (F.col("place_b") <= F.col("size_b") - least + 1))
+        & (F.col("place_a") <= F.col("size_a") - least + 1) & (F.col("place_b") <= F.col("size_b") - least + 1)
+        & (estimated_similarity(F.col("signature_a"), F.col("signature_b")) >= percent / 100 - MARGIN))
     pairs = pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
     return _similar(pairs, found.select("node", "members"), percent)
 
@@ -222,7 +223,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
         "band", "node", "part", (F.col("part") != F.coalesce("hub_part", "hub")).alias("apart")))
     open_ = part.join(part.filter("apart").select("band").distinct(), "band", "left_semi")
     open_ = checkpointed(open_.groupBy("node", "part").agg(F.max("apart").alias("apart")))
-    found = checkpointed(open_.join(_sets(nodes.join(open_, "node"), docs, width), "node"))
+    found = checkpointed(open_.join(signature, "node").join(_sets(nodes.join(open_, "node"), docs, width), "node"))
     more = _links_between(found, percent)
     parts = connected_components(parts.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
