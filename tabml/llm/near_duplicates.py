@@ -36,6 +36,8 @@ MARGIN = 0.18
 #: Counters that order the members of sets by rarity.
 COUNTERS = 1 << 16
 HUB_ORDERS = 4
+#: Bits of a set's parity sketch.
+PARITIES = 512
 
 
 class _Signer:
@@ -134,6 +136,12 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .filter(common * 100 >= (F.size("x") + F.size("y") - common) * percent).select("a", "b"))
 
 
+def _parities(members: np.ndarray) -> np.ndarray:
+    """Whether an odd number of members falls on each of PARITIES places, packed into longs."""
+    places = (members.view(np.uint64) >> np.uint64(32)) % np.uint64(PARITIES)
+    return np.packbits((np.bincount(places.astype(np.int64), minlength=PARITIES) & 1).astype(np.uint8)).view(np.int64)
+
+
 class _Rarest:
     """The first members of each set, rarest first: as many as could hold the first common one."""
 
@@ -142,13 +150,15 @@ class _Rarest:
 
     def __call__(self, batch: pa.RecordBatch) -> dict:
         bounds, values = np.asarray(batch["members"].offsets, np.int64), np.asarray(batch["members"].values)
-        members, places, rows = [], [], []
+        members, places, rows, parities = [], [], [], []
         for i, (a, b) in enumerate(zip(bounds, bounds[1:])):
             own = values[a:b]
+            parities.append(_parities(own))
             own = own[np.lexsort((own, self.counts[own & (COUNTERS - 1)]))][:len(own) - -(-len(own) * self.percent // 100) + 1]
             members.append(own), places.append(np.arange(1, len(own) + 1)), rows.append(np.full(len(own), i))
         rows = np.concatenate(rows)
-        return {"member": np.concatenate(members), "place": np.concatenate(places), "size": np.diff(bounds)[rows],
+        parities = lists(np.concatenate(parities), np.arange(len(parities) + 1) * (PARITIES // 64))
+        return {"parities": parities.take(pa.array(rows)), "member": np.concatenate(members), "place": np.concatenate(places), "size": np.diff(bounds)[rows],
                 **{c: batch[c].take(pa.array(rows)) for c in ("node", "part", "apart", "signature")}}
 
 
@@ -165,19 +175,23 @@ def _links_between(found: DataFrame, percent: int) -> DataFrame:
     first of these within the first size - least + 1 of each. Only pairs that meet there are
     compared. Any common order gives every link; the counts, kept in a table of fixed
     size, only make the order a good one. Variants of one text differ in their rarest members, so
-    a large group of them makes few pairs.
+    a large group of them makes few pairs. Each member that only one of two sets has changes one
+    parity, so sets differ in at least as many members as in parities. That rules out most
+    pairs that fall just short.
     """
     counts = np.zeros(COUNTERS, np.int64)
     seen = map_batches(found.select("members"), _occurrences, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
     counts[seen["slot"]] = seen["n"]
     first = map_batches(found, _Rarest(counts, percent),
-                        "member long, place long, size long, node long, part long, apart boolean, signature array<long>")
-    left = first.filter("apart").select("member", *(F.col(c).alias(f"{c}_a") for c in ("node", "part", "place", "size", "signature")))
-    right = first.select("member", *(F.col(c).alias(f"{c}_b") for c in ("node", "part", "place", "size", "apart", "signature")))
+                        "member long, place long, size long, node long, part long, apart boolean, signature array<long>, parities array<long>")
+    left = first.filter("apart").select("member", *(F.col(c).alias(f"{c}_a") for c in ("node", "part", "place", "size", "signature", "parities")))
+    right = first.select("member", *(F.col(c).alias(f"{c}_b") for c in ("node", "part", "place", "size", "apart", "signature", "parities")))
     least = F.ceil((F.col("size_a") + F.col("size_b")) * percent / (100 + percent) - 1e-9)
+    unlike = sum((F.bit_count(F.col("parities_a")[i].bitwiseXOR(F.col("parities_b")[i])) for i in range(PARITIES // 64)), F.lit(0))
     pairs = left.join(right, "member").filter(
         (F.col("part_a") != F.col("part_b")) & (~F.col("apart_b") | (F.col("node_a") < F.col("node_b")))
         & (F.col("place_a") <= F.col("size_a") - least + 1) & (F.col("place_b") <= F.col("size_b") - least + 1)
+        & (unlike <= F.col("size_a") + F.col("size_b") - 2 * least)
         & (estimated_similarity(F.col("signature_a"), F.col("signature_b")) >= percent / 100 - MARGIN))
     pairs = pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
     return _similar(pairs, found.select("node", "members"), percent)
