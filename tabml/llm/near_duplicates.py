@@ -129,6 +129,12 @@ def _sets(nodes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
     return sets.filter("same").dropDuplicates(["node"]).select("node", "members")
 
 
+def _promising(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose estimated similarity comes near the threshold."""
+    return (pairs.join(signatures.toDF("a", "x"), "a").join(signatures.toDF("b", "y"), "b")
+            .filter(estimated_similarity(F.col("x"), F.col("y")) >= percent / 100 - MARGIN).select("a", "b"))
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full sets are similar enough."""
     common = F.size(F.array_intersect("x", "y"))
@@ -159,7 +165,7 @@ class _Rarest:
         rows = np.concatenate(rows)
         parities = lists(np.concatenate(parities), np.arange(len(parities) + 1) * (PARITIES // 64))
         return {"parities": parities.take(pa.array(rows)), "member": np.concatenate(members), "place": np.concatenate(places), "size": np.diff(bounds)[rows],
-                **{c: batch[c].take(pa.array(rows)) for c in ("node", "part", "apart", "signature")}}
+                **{c: batch[c].take(pa.array(rows)) for c in ("node", "part", "apart")}}
 
 
 def _occurrences(batch: pa.RecordBatch) -> dict:
@@ -183,18 +189,17 @@ def _links_between(found: DataFrame, percent: int) -> DataFrame:
     seen = map_batches(found.select("members"), _occurrences, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
     counts[seen["slot"]] = seen["n"]
     first = map_batches(found, _Rarest(counts, percent),
-                        "member long, place long, size long, node long, part long, apart boolean, signature array<long>, parities array<long>")
-    left = first.filter("apart").select("member", *(F.col(c).alias(f"{c}_a") for c in ("node", "part", "place", "size", "signature", "parities")))
-    right = first.select("member", *(F.col(c).alias(f"{c}_b") for c in ("node", "part", "place", "size", "apart", "signature", "parities")))
+                        "member long, place long, size long, node long, part long, apart boolean, parities array<long>")
+    left = first.filter("apart").select("member", *(F.col(c).alias(f"{c}_a") for c in ("node", "part", "place", "size", "parities")))
+    right = first.select("member", *(F.col(c).alias(f"{c}_b") for c in ("node", "part", "place", "size", "apart", "parities")))
     least = F.ceil((F.col("size_a") + F.col("size_b")) * percent / (100 + percent) - 1e-9)
     unlike = sum((F.bit_count(F.col("parities_a")[i].bitwiseXOR(F.col("parities_b")[i])) for i in range(PARITIES // 64)), F.lit(0))
     pairs = left.join(right, "member").filter(
         (F.col("part_a") != F.col("part_b")) & (~F.col("apart_b") | (F.col("node_a") < F.col("node_b")))
         & (F.col("place_a") <= F.col("size_a") - least + 1) & (F.col("place_b") <= F.col("size_b") - least + 1)
-        & (unlike <= F.col("size_a") + F.col("size_b") - 2 * least)
-        & (estimated_similarity(F.col("signature_a"), F.col("signature_b")) >= percent / 100 - MARGIN))
+        & (unlike <= F.col("size_a") + F.col("size_b") - 2 * least))
     pairs = pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
-    return _similar(pairs, found.select("node", "members"), percent)
+    return _similar(_promising(pairs, found.select("node", "signature"), percent), found.select("node", "members"), percent)
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
@@ -224,11 +229,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
 
     signature = nodes.select("node", "signature")
     spokes = members.filter("node <> hub").select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b")).distinct()
-    spokes = checkpointed(
-        spokes.join(signature.toDF("a", "x"), "a").join(signature.toDF("b", "y"), "b")
-        .filter(estimated_similarity(F.col("x"), F.col("y")) >= percent / 100 - MARGIN).select("a", "b"))
-    ends = spokes.select(F.col("a").alias("node")).unionByName(spokes.select(F.col("b").alias("node"))).distinct()
-    parts = checkpointed(connected_components(_similar(spokes, _sets(nodes.join(ends, "node"), docs, width), percent)))
+    # the texts are shuffled once, for all classes that share a bucket
+    sets = checkpointed(_sets(nodes.join(members.select("node").distinct(), "node"), docs, width))
+    parts = checkpointed(connected_components(_similar(_promising(spokes, signature, percent), sets, percent)))
 
     # a bucket that is not one component by now is compared further, apart from its hub's component
     part = members.join(parts, "node", "left").withColumn("part", F.coalesce("component", "node"))
@@ -237,7 +240,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
         "band", "node", "part", (F.col("part") != F.coalesce("hub_part", "hub")).alias("apart")))
     open_ = part.join(part.filter("apart").select("band").distinct(), "band", "left_semi")
     open_ = checkpointed(open_.groupBy("node", "part").agg(F.max("apart").alias("apart")))
-    found = checkpointed(open_.join(signature, "node").join(_sets(nodes.join(open_, "node"), docs, width), "node"))
+    found = checkpointed(open_.join(signature, "node").join(sets, "node"))
     more = _links_between(found, percent)
     parts = connected_components(parts.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
