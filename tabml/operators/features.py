@@ -113,28 +113,22 @@ def fit_encoder(df: DataFrame, categorical, numeric, handle_invalid: str = "erro
 def one_hot_arrays(df: DataFrame, cols, suffix: str = "_vec") -> DataFrame:
     """Append, per column, a one-hot array of k-1 doubles (least frequent value = zeros).
 
-    The dictionary (one row per distinct value) is joined to the rows; the
-    planner broadcasts it only when its measured size is under the broadcast
-    threshold. A NULL value gets a NULL array. A column with a single distinct
-    value cannot be encoded and fails the job.
+    The k distinct values of each column are looked up in a fitted index, so rows are neither
+    joined nor shuffled, however common a value is. A NULL value gets a NULL array. A
+    column with a single distinct value cannot be encoded and raises ValueError.
     """
     cols = list(cols)
-    d = frequency_dictionary(df, cols)
-    d = d.withColumn("k", F.count(F.lit(1)).over(Window.partitionBy("column")))
-    out = df
-    for c in cols:
-        dc = d.filter(F.col("column") == c).select(
-            F.col("value").alias(f"{c}__value"), F.col("index").cast("int").alias(f"{c}__i"),
-            F.col("k").cast("int").alias(f"{c}__k"))
-        out = out.join(dc, F.col(c).cast("string") == F.col(f"{c}__value"), "left")
-        k, i = F.col(f"{c}__k"), F.col(f"{c}__i")
-        arr = F.transform(F.sequence(F.lit(0), k - 2),
-                          lambda j: F.when(j == i, F.lit(1.0)).otherwise(F.lit(0.0)))
-        arr = F.when(k < 2, F.raise_error(F.lit(f"column {c} has a single value and cannot "
-                                                f"be one-hot encoded"))).otherwise(arr)
-        out = out.withColumn(f"{c}{suffix}", F.when(F.col(c).isNotNull(), arr)).drop(
-            f"{c}__value", f"{c}__i", f"{c}__k")
-    return out
+    text = category_text_stage(cols).transform(df)
+    index = StringIndexer(inputCols=[f"{c}__txt" for c in cols], outputCols=[f"{c}__idx" for c in cols],
+                          handleInvalid="keep", stringOrderType="frequencyDesc").fit(text)
+    out = index.transform(text)
+    for c, labels in zip(cols, index.labelsArray):
+        if len(labels) == 1:
+            raise ValueError(f"column {c} has a single value and cannot be one-hot encoded")
+        places = F.array(*[F.lit(i) for i in range(len(labels) - 1)]).cast("array<int>")
+        hot = F.transform(places, lambda i: (i == F.col(f"{c}__idx")).cast("double"))
+        out = out.withColumn(f"{c}{suffix}", F.when(F.col(c).isNotNull(), hot))
+    return out.drop(*[f"{c}__{end}" for c in cols for end in ("txt", "idx")])
 
 
 def assemble_features(df: DataFrame, cols, out: str = "features") -> DataFrame:

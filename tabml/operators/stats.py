@@ -37,6 +37,26 @@ def describe_columns(df: DataFrame, cols=None) -> DataFrame:
     return df.agg(F.array(*stats).alias("s")).select(F.inline("s"))
 
 
+def describe_fields(df: DataFrame, cols=None) -> DataFrame:
+    """(column, count, mean, stddev, min, max, min_text, max_text) per numeric or text column.
+
+    Numbers are described as by ``describe_columns``. A text column has a count and its first
+    and last value in code-point order; its other statistics are NULL.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    stats = []
+    for c in cols or [n for n, t in types.items() if isinstance(t, (*NUMERIC_TYPES, T.StringType))]:
+        text = isinstance(types[c], T.StringType)
+        number = F.lit(None).cast("double") if text else F.col(c).cast("double")
+        value = F.col(c) if text else F.lit(None).cast("string")
+        stats.append(F.struct(
+            F.lit(c).alias("column"), F.count(c).cast("bigint").alias("count"),
+            F.avg(number).alias("mean"), F.stddev_samp(number).alias("stddev"),
+            F.min(number).alias("min"), F.max(number).alias("max"),
+            F.min(value).alias("min_text"), F.max(value).alias("max_text")))
+    return df.agg(F.array(*stats).alias("s")).select(F.inline("s"))
+
+
 def _corr_expr(x, y):
     """Pearson correlation from sample moments; NULL for a constant column or n < 2."""
     raw = F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))

@@ -17,7 +17,7 @@ from tabml.operators.metrics import regression_metrics
 from tabml.operators.models import fit_elastic_net, linear_estimator, model_coefficients
 from tabml.operators.prepare import dedupe_rows, keyed_split, set_aside_nulls
 from tabml.operators.stats import (approx_quantiles, correlation_matrix, describe_columns,
-                                   exact_median_by, gram_correlations, target_correlations)
+                                   describe_fields, gram_correlations, target_correlations)
 from tabml.operators.tuning import grid_table, param_grid, r2_score, tune
 from tabml.plans.common import cached, table
 
@@ -160,10 +160,17 @@ HOUSE_FIELDS_PROFILE_SQL = (
                 "zero", "'pairs' AS stage, "))
 
 
-def house_profile_describe(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The describe step of the profile: every column, strings included."""
-    sales = _sales(spark, sf_dir)
-    return describe_columns(sales, NUMERIC_COLUMNS)
+def house_fields_describe(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The describe step of the profile: every column, text included, in one scan."""
+    return describe_fields(_sales(spark, sf_dir))
+
+
+HOUSE_FIELDS_DESCRIBE_SQL = f"""
+SELECT *, CAST(NULL AS VARCHAR) AS min_text, CAST(NULL AS VARCHAR) AS max_text
+FROM ({HOUSE_DESCRIBE_SQL}) d
+UNION ALL
+SELECT 'date', COUNT(date), NULL, NULL, NULL, NULL, MIN(date), MAX(date) FROM house_sales
+"""
 
 
 # ---------------------------------------------------------------- keyed split
@@ -323,13 +330,10 @@ def house_zipcode_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per zipcode: sales, houses, exact median price and mean price per square foot."""
     s = _sales_once(spark, sf_dir)
     per_sqft = F.when(F.col("sqft_living") > 0, F.col("price") / F.col("sqft_living"))
-    counts = s.groupBy("zipcode").agg(F.count(F.lit(1)).cast("bigint").alias("sales"),
-                                      F.countDistinct("id").cast("bigint").alias("houses"),
-                                      F.avg(per_sqft).alias("mean_price_per_sqft"))
-    med = exact_median_by(s, ["zipcode"], "price").withColumnRenamed("median", "median_price")
-    return (counts.join(med, counts["zipcode"].eqNullSafe(med["zipcode"]))
-                  .select(counts["zipcode"], "sales", "houses", "median_price",
-                          "mean_price_per_sqft"))
+    return s.groupBy("zipcode").agg(F.count(F.lit(1)).cast("bigint").alias("sales"),
+                                    F.countDistinct("id").cast("bigint").alias("houses"),
+                                    F.expr("percentile(price, 0.5)").alias("median_price"),
+                                    F.avg(per_sqft).alias("mean_price_per_sqft"))
 
 
 HOUSE_ZIPCODE_PRICES_SQL = """

@@ -246,6 +246,25 @@ JOIN {_vec_sql('rebill_period_in_months')} r ON CAST(u.rebill_period_in_months A
 """
 
 
+def subscriber_vectors_set_aside(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Active observations without a feature vector: how many, and how many lack each column."""
+    needed = ["age"] + CATEGORICAL
+    _, aside = prepared_rows(_views(spark, sf_dir), require=needed)
+    return aside.agg(F.count(F.lit(1)).alias("rows"),
+                     *[F.count_if(F.col(c).isNull()).alias(f"no_{c}") for c in needed])
+
+
+SUBSCRIBER_VECTORS_SET_ASIDE_SQL = """
+SELECT COUNT(*) AS rows, COUNT(*) - COUNT(age) AS no_age,
+       COUNT(*) - COUNT(payment_method_type) AS no_payment_method_type,
+       COUNT(*) - COUNT(country) AS no_country,
+       COUNT(*) - COUNT(rebill_period_in_months) AS no_rebill_period_in_months
+FROM chapter_views
+WHERE is_cancelled = false AND (age IS NULL OR payment_method_type IS NULL OR country IS NULL
+                                OR rebill_period_in_months IS NULL)
+"""
+
+
 # ---------------------------------------------------------------- plain fits
 
 def views_least_squares_fit(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.functions.columns import country_group, keyed_unit, label_at_least
-from tabml.operators.features import category_text_stage, dictionary_labels, frequency_dictionary
+from tabml.functions.columns import country_group, keyed_unit, label_at_least, register_grouping
+from tabml.operators.features import category_text_stage, decode_index, frequency_dictionary, index_category
 from tabml.operators.models import fit_decision_tree, fit_random_forest, tree_rules
 from tabml.operators.prepare import set_aside_nulls
 from tabml.operators.stats import deal_by_key
@@ -165,6 +165,28 @@ FROM (SELECT {_DUCK_GROUP} AS value, COUNT(*) AS trials FROM free_trials GROUP B
 """
 
 
+def trial_country_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each trial's country group, by the grouping rule registered as a SQL function."""
+    rule = register_grouping(spark, "country_group")
+    return _trials(spark, sf_dir).selectExpr("trial_id", "country", f"{rule}(country) AS country_group")
+
+
+TRIAL_COUNTRY_GROUPS_SQL = f"SELECT trial_id, country, {_DUCK_GROUP} AS country_group FROM free_trials"
+
+
+def trial_decoded_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each trial's category index, and the country group that the index stands for."""
+    t = _trials(spark, sf_dir).select("trial_id", country_group("country").alias("country_group"))
+    _, indexed = index_category(t, "country_group", "country_index")
+    return decode_index(indexed, "country_index", "decoded").select("trial_id", "country_index", "decoded")
+
+
+TRIAL_DECODED_GROUPS_SQL = f"""
+SELECT trial_id, countryIndex AS country_index, value AS decoded
+FROM free_trials JOIN ({TRIAL_COUNTRY_LEGEND_SQL}) d ON value = {_DUCK_GROUP}
+"""
+
+
 # ---------------------------------------------------------------- model inputs
 
 def prepared_trials(trials: DataFrame):
@@ -315,8 +337,3 @@ def trial_tree_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     tree = tree_rules(spark, fit["tree"], folder, "tree")
     forest = tree_rules(spark, fit["forest"], folder, "forest")
     return tree.unionByName(forest)
-
-
-def trial_country_groups_used(spark: SparkSession, sf_dir: str):
-    """The dictionary of country groups the conversion models were fitted with."""
-    return dictionary_labels(_models(spark, sf_dir)["encoder"])[0]
