@@ -13,17 +13,25 @@ def _hook(edges: DataFrame, larger_only: bool) -> DataFrame:
     least = edges.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
     joined = edges.join(least, "a")
     if larger_only:
-        hooked = joined.filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    else:
-        own = least.select("a", F.col("m").alias("b"))
-        hooked = joined.select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(own)
+        return joined.filter("b > a and b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    own = least.select("a", F.col("m").alias("b"))
+    hooked = joined.select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(own)
     return hooked.filter("a <> b").distinct()
 
 
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node of `edges` (a > b) either has one link, to a lesser node, or is linked to."""
+    ends = edges.select(F.explode(F.array(
+        F.struct(F.col("a").alias("node"), F.lit(1).alias("up")),
+        F.struct(F.col("b").alias("node"), F.lit(0).alias("up")))).alias("end")).select("end.*")
+    links = ends.groupBy("node").agg(F.sum("up").alias("up"), F.min("up").alias("least"))
+    return links.filter("up > 1 or (up = 1 and least = 0)").count() == 0
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Returns (node, component) for every node of `links` (a, b); component is the least node.
 
-    Alternates two steps until nothing changes: hook larger neighbours to the least
+    Alternates two steps until each component is a star around its least node: hook larger neighbours to the least
     neighbour, then hook smaller neighbours to it. Each step keeps at most as many links as
     there were, so nothing grows, and a hub with many neighbours is only ever aggregated
     or joined, never collected. The number of rounds grows with the logarithm of the
@@ -31,15 +39,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = checkpointed(
         links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    state = None
-    while True:
+    while not _settled(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         edges = _hook(both, larger_only=True)
         edges = checkpointed(_hook(edges, larger_only=False))
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
-            break
-        state = now
     members = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
     roots = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return members.unionByName(roots)

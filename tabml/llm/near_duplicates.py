@@ -239,7 +239,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     part = checkpointed(part.join(hubs, "hub", "left").select(
         "band", "node", "part", (F.col("part") != F.coalesce("hub_part", "hub")).alias("apart")))
     open_ = part.join(part.filter("apart").select("band").distinct(), "band", "left_semi")
-    open_ = checkpointed(open_.groupBy("node", "part").agg(F.max("apart").alias("apart")))
+    open_ = open_.groupBy("node", "part").agg(F.max("apart").alias("apart"))
     found = checkpointed(open_.join(signature, "node").join(sets, "node"))
     more = _links_between(found, percent)
     parts = connected_components(parts.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
