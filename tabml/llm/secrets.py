@@ -10,6 +10,7 @@ still finds the required share of them.
 from __future__ import annotations
 
 import functools
+import itertools
 import re
 import string
 from collections.abc import Iterator
@@ -27,11 +28,13 @@ KINDS = ("assign", "access", "hex", "other")
 RECALL = 0.98
 #: Characters that the network sees: before a candidate, and from its start on.
 BEFORE, AFTER = 32, 64
+#: The shortest candidate, and how much of a secret a window must show to be an example of one.
+LEAST = 12
 
 _assign = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _access = re.compile(r"AKIA[A-Z0-9]+")
 _hex = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
-_figure = re.compile(r"[0-9]")
+_start = re.compile(r"[0-9]|[A-Za-z+/_=~-]{%d}" % LEAST)
 _inside = frozenset(string.ascii_letters + string.digits + "+/_=~-")
 _onward = re.compile(r"[A-Za-z0-9+/_=~.-]*")
 
@@ -44,17 +47,17 @@ def by_patterns(text: str) -> list[Span]:
 
 
 def candidates(text: str) -> Iterator[tuple[int, int]]:
-    """Runs of 12 characters or more, without a break, that hold both figures and letters."""
+    """Runs of at least LEAST characters, without a break, that hold a letter. Long words are among them."""
     at = 0
-    while m := _figure.search(text, at):
+    while m := _start.search(text, at):
         start = m.start()
         while start > at and text[start - 1] in _inside:
             start -= 1
         end = _onward.match(text, m.start()).end()
         at = end
-        while text[end - 1] in ".-=/":
+        while end > start and text[end - 1] in ".-=/":
             end -= 1
-        if end - start >= 12 and any(c.isalpha() for c in text[start:end]):
+        if end - start >= LEAST and any(c.isalpha() for c in text[start:end]):
             yield start, end
 
 
@@ -64,14 +67,14 @@ for _i, _c in enumerate(string.ascii_lowercase + string.ascii_uppercase + string
 _ALPHABET = int(_CODES.max()) + 1
 
 
-def window(text: str, start: int, end: int) -> np.ndarray:
-    """Character codes around a candidate. Those of the candidate itself are shifted, to tell them apart."""
+def window(text: str, start: int, end: int, at: int) -> np.ndarray:
+    """Character codes around place `at` of a candidate. Those of the candidate itself are shifted, to tell them apart."""
     out = np.zeros(BEFORE + AFTER, np.int64)
-    first = max(0, start - BEFORE)
-    seen = np.frombuffer(text[first:start + AFTER].encode("utf-32-le", "surrogatepass"), np.uint32)
+    first = max(0, at - BEFORE)
+    seen = np.frombuffer(text[first:at + AFTER].encode("utf-32-le", "surrogatepass"), np.uint32)
     codes = np.where(seen < 128, _CODES[np.minimum(seen, 127)], 1)
-    codes[start - first:end - first] += _ALPHABET
-    place = BEFORE - (start - first)
+    codes[max(0, start - first):end - first] += _ALPHABET
+    place = BEFORE - (at - first)
     out[place:place + len(codes)] = codes
     return out
 
@@ -93,27 +96,63 @@ _HARMLESS = [
     ("schoolyear{}/{}term", string.digits, (2, 4)), ("the {}th-century-style", string.digits, (1, 2)), ("seed_{}_run_of_tests", string.digits, (1, 5)),
 ]
 _WORDS = "the of and in on with for under great small house river then they value note ein und der les que por".split()
+#: Long words are made of these.
+_PARTS = """inter nation al re spons ibil ity ities tion ing ment ness able ly er ed un der ver ge be ein schaft keit lich ung heit
+    ach tung strass en bahn wirt kraft werk zeug con tra pro duc to des arrollo miento aci on mente dad que les eur aux elle ique oir
+    comp uter graph ics micro bio logy photo synth esis under stand know ledge straight for ward th at an is ou or re st sh wh nd ti
+    data base file name config ura time stamp user account down load report month archive custom export private storage public get set""".split()
+
+
+def _made_up_word(rng: np.random.Generator) -> str:
+    parts = [_PARTS[i] for i in rng.integers(0, len(_PARTS), rng.integers(2, 8))]
+    case = rng.random()
+    if case < 0.1:  # as in names of program code
+        return parts[0] + "".join(p.capitalize() for p in parts[1:])
+    word = "".join(parts)
+    return word.upper() if case < 0.25 else word.capitalize() if case < 0.45 else word
+
+
+def _made_up_name(rng: np.random.Generator, most: int) -> str:
+    """Words and numbers joined as in names and paths."""
+    kinds = rng.random(rng.integers(2, most))
+    parts = [_made_up_word(rng) if k < 0.3 else str(rng.integers(1, 5000)) if k < 0.45 else str(rng.choice(_WORDS)) for k in kinds]
+    return "-_//"[rng.integers(4)].join(parts)
 
 
 def labelled_findings(n: int, seed: int = 5) -> list[tuple[str, int, int, int]]:
-    """`n` made-up findings: text, start, end, and 1 for a secret or 0. Each is one candidate of its text."""
+    """`n` made-up findings: text, start, end, and 1 for a secret or 0."""
     rng = np.random.default_rng(seed)
     out = []
     while len(out) < n:
-        label = int(rng.random() < 0.5)
+        label, kind = int(rng.random() < 0.5), rng.random()
         forms = _SECRET if label else _HARMLESS
         form, letters, (least, most) = forms[rng.integers(len(forms))]
-        filled = form.replace("{}", "".join(rng.choice(list(letters), rng.integers(least, most + 1))))
-        if not label and rng.random() < 0.5:  # names made of words and numbers
-            filled = "-_/"[rng.integers(3)].join([*rng.choice(_WORDS, rng.integers(2, 6)), str(rng.integers(1, 5000))])
-        before, after = (" ".join(rng.choice(_WORDS, rng.integers(0, 8))) for _ in range(2))
-        text = f"{before} {filled} {after}"
-        found = [(a, b) for a, b in candidates(text)]
-        if found:
-            out.append((text, *max(found, key=lambda s: s[1] - s[0]), label))
+        if label and kind < 0.15:  # keys of letters alone
+            letters = string.ascii_letters
+        value = "".join(rng.choice(list(letters), rng.integers(least, most + 1)))
+        if not label and kind < 0.7:
+            form, value = "{}", _made_up_word(rng) if kind < 0.35 else _made_up_name(rng, 24)
+        before, after = (" ".join(_made_up_word(rng) if rng.random() < 0.15 else str(rng.choice(_WORDS)) for _ in range(rng.integers(0, 8)))
+                         for _ in range(2))
+        start = len(before) + 1 + (form.index("{}") if label else 0)
+        filled = form.replace("{}", value)
+        out.append((f"{before} {filled} {after}", start, start + len(value if label else filled), label))
     return out
 
 
+def labelled_windows(findings: list[tuple[str, int, int, int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All windows of the findings' texts, and 1 for those that show a secret. Those that show only a bit of one are left out."""
+    windows, labels = [], []
+    for text, start, end, label in findings:
+        for a, b in candidates(text):
+            for at in (a,):
+                shown = min(end, b, at + AFTER) - max(start, a, at - BEFORE) if label else 0
+                if shown <= 0 or shown >= LEAST:
+                    windows.append(window(text, a, b, at))
+                    labels.append(float(shown > 0))
+    return np.stack(windows), np.array(labels)
+
+
 @dataclass
 class Network:
     """Embedding, one convolution, the maximum of each filter over all places, and a logistic output."""
@@ -164,41 +203,69 @@ class Network:
                     w -= rate * (a / (1 - 0.9**step)) / (np.sqrt(b / (1 - 0.99**step)) + 1e-8)
         return self
 
-    def calibrate(self, windows: np.ndarray, labels: np.ndarray, recall: float) -> "Network":
-        """Fit the output to the held-out labels, and set the highest threshold that keeps `recall` of them."""
-        odds, (a, b) = self._forward(windows)[4], (1.0, 0.0)
+    def calibrate(self, windows: np.ndarray, labels: np.ndarray) -> "Network":
+        """Fit the output to the held-out labels."""
+        odds, (a, b) = self._odds(windows), (1.0, 0.0)
         for _ in range(300):
             miss = 1 / (1 + np.exp(-np.clip(a * odds + b, -30, 30))) - labels
             a, b = a - 0.05 * (miss * odds).mean(), b - 0.05 * miss.mean()
         self.scale[:] = a, b
-        real = np.sort(self.probability(windows)[labels == 1])
-        self.threshold = float(real[int((1 - recall) * len(real))])
         return self
 
-    def probability(self, windows: np.ndarray, batch: int = 512) -> np.ndarray:
-        odds = [self._forward(windows[i:i + batch])[4] for i in range(0, len(windows), batch)]
-        return 1 / (1 + np.exp(-np.clip(self.scale[0] * np.concatenate([np.zeros(0), *odds]) + self.scale[1], -30, 30)))
+    def _odds(self, windows: np.ndarray, batch: int = 128) -> np.ndarray:
+        """The output of `_forward` alone, in single precision."""
+        embed, filters, shift = (w.astype(np.float32) for w in (self.embed, self.filters, self.shift))
+        out, channels = [np.zeros(0)], embed.shape[1]
+        for i in range(0, len(windows), batch):
+            seen = embed[windows[i:i + batch]].reshape(len(windows[i:i + batch]), -1)
+            spots = np.lib.stride_tricks.sliding_window_view(seen, len(filters), axis=1)[:, ::channels]
+            made = (spots.reshape(-1, len(filters)) @ filters).reshape(len(seen), -1, len(shift))
+            out.append(np.maximum(made.max(axis=1) + shift, 0) @ self.out[:-1] + self.out[-1])
+        return np.concatenate(out)
+
+    def probability(self, windows: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(self.scale[0] * self._odds(windows) + self.scale[1], -30, 30)))
+
+
+def highest_scores(places: list[tuple[str, int, int]], network: Network) -> np.ndarray:
+    """The highest probability of a secret in any window of each candidate (text, start, end)."""
+    out = np.zeros(len(places))
+    windows = ((i, at) for i, (_, start, end) in enumerate(places) for at in (start,))
+    while some := list(itertools.islice(windows, 4096)):
+        np.maximum.at(out, [i for i, _ in some], network.probability(np.stack([window(*places[i], at) for i, at in some])))
+    return out
+
+
+def finding_scores(findings: list[tuple[str, int, int, int]], network: Network) -> np.ndarray:
+    """The highest score in the place of each labelled finding; 0, a miss, if no candidate lies there."""
+    places = [(i, text, a, b) for i, (text, start, end, _) in enumerate(findings) for a, b in candidates(text) if a < end and start < b]
+    out = np.zeros(len(findings))
+    np.maximum.at(out, [p[0] for p in places], highest_scores([p[1:] for p in places], network))
+    return out
 
 
 @functools.cache
 def trained_network(findings: int = 4000, recall: float = RECALL) -> Network:
-    """Trained on three quarters of the labelled findings and calibrated on the rest."""
+    """Trained on three quarters of the labelled findings and calibrated on the rest.
+
+    The threshold is the highest that keeps `recall` of the secrets in that rest.
+    """
     rows = labelled_findings(findings)
-    windows, labels = np.stack([window(*r[:3]) for r in rows]), np.array([r[3] for r in rows], float)
     cut = findings * 3 // 4
-    return Network.start().fit(windows[:cut], labels[:cut]).calibrate(windows[cut:], labels[cut:], recall)
+    network = Network.start().fit(*labelled_windows(rows[:cut])).calibrate(*labelled_windows(rows[cut:]))
+    real = np.sort(finding_scores([r for r in rows[cut:] if r[3]], network))
+    network.threshold = float(real[int((1 - recall) * len(real))])
+    return network
 
 
 def find_secrets(texts: list[str], network: Network) -> list[list[Span]]:
     """Spans of each text, ordered by start and kind. The patterns' spans all stay."""
     found = [by_patterns(text) for text in texts]
     places = [(i, a, b) for i, text in enumerate(texts) for a, b in candidates(text) if apart_from(found[i], a, b)]
-    for first in range(0, len(places), 4096):
-        some = places[first:first + 4096]
-        scores = network.probability(np.stack([window(texts[i], a, b) for i, a, b in some]))
-        for (i, a, b), score in zip(some, scores, strict=True):
-            if score >= network.threshold:
-                found[i].append(("other", a, b, False))
+    scores = highest_scores([(texts[i], a, b) for i, a, b in places], network)
+    for (i, a, b), score in zip(places, scores, strict=True):
+        if score >= network.threshold:
+            found[i].append(("other", a, b, False))
     return [sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]))) for spans in found]
 
 

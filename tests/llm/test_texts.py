@@ -1,6 +1,7 @@
 """Quality, language model, private data and secrets, on made-up rows."""
 
 import re
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -73,12 +74,21 @@ def test_private_data_model_finds_other_forms_and_leaves_plain_text():
 
 def test_secret_network_keeps_its_recall_on_new_findings():
     network, rows = secrets.trained_network(), secrets.labelled_findings(1000, seed=77)
-    scores = network.probability(np.stack([secrets.window(*r[:3]) for r in rows]))
+    scores = secrets.finding_scores(rows, network)  # 0 for a secret that is no candidate
     labels = np.array([r[3] for r in rows])
     assert (scores[labels == 1] >= network.threshold).mean() > 0.95
     assert (scores[labels == 0] >= network.threshold).mean() < 0.05
 
 
+def test_secrets_of_letters_alone_are_found_and_long_words_stay():
+    network, rng = secrets.trained_network(), np.random.default_rng(8)
+    keys = ["".join(rng.choice(list(string.ascii_letters), 24)) for _ in range(100)]  # made up for this test
+    found = secrets.find_secrets([f"Authorization: Bearer {key}" for key in keys], network)
+    assert sum([s[:3] for s in spans] == [("other", 22, 46)] for spans in found) > 90
+    prose = "Their responsibilities: internationalization, Geschwindigkeitsbegrenzung and straightforward-looking CONGRATULATIONS"
+    assert secrets.find_secrets([prose], network) == [[]]
+
+
 def test_secrets_are_replaced_and_other_rows_stay(spark, odd_documents):
     made_up = spark.createDataFrame([(9, 'x Token = "abcdefgh1" y', "en", "a"), (10, "password: short", "en", "a")], odd_documents.schema)
     rows = secrets.without_secrets(made_up.unionByName(odd_documents)).collect()
