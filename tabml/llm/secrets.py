@@ -26,8 +26,10 @@ from tabml.llm.spans import Span, apart_from, count_of, listed, of_patterns, red
 
 KINDS = ("assign", "access", "hex", "other")
 RECALL = 0.98
-#: Characters that the network sees: before a candidate, and from its start on.
+#: Characters that the network sees at once: before a place in a candidate, and from there on.
 BEFORE, AFTER = 32, 64
+#: From one place to the next. Each character of a candidate is seen with this many on either side.
+STEP = 32
 #: The shortest candidate, and how much of a secret a window must show to be an example of one.
 LEAST = 12
 
@@ -130,6 +132,8 @@ def labelled_findings(n: int, seed: int = 5) -> list[tuple[str, int, int, int]]:
         if label and kind < 0.15:  # keys of letters alone
             letters = string.ascii_letters
         value = "".join(rng.choice(list(letters), rng.integers(least, most + 1)))
+        if label and rng.random() < 0.15:
+            form = "https://storage.example.com/" + _made_up_name(rng, 20) + "/{}"
         if not label and kind < 0.7:
             form, value = "{}", _made_up_word(rng) if kind < 0.35 else _made_up_name(rng, 24)
         before, after = (" ".join(_made_up_word(rng) if rng.random() < 0.15 else str(rng.choice(_WORDS)) for _ in range(rng.integers(0, 8)))
@@ -145,7 +149,7 @@ def labelled_windows(findings: list[tuple[str, int, int, int]]) -> tuple[np.ndar
     windows, labels = [], []
     for text, start, end, label in findings:
         for a, b in candidates(text):
-            for at in (a,):
+            for at in range(a, b, STEP):
                 shown = min(end, b, at + AFTER) - max(start, a, at - BEFORE) if label else 0
                 if shown <= 0 or shown >= LEAST:
                     windows.append(window(text, a, b, at))
@@ -230,7 +234,7 @@ class Network:
 def highest_scores(places: list[tuple[str, int, int]], network: Network) -> np.ndarray:
     """The highest probability of a secret in any window of each candidate (text, start, end)."""
     out = np.zeros(len(places))
-    windows = ((i, at) for i, (_, start, end) in enumerate(places) for at in (start,))
+    windows = ((i, at) for i, (_, start, end) in enumerate(places) for at in range(start, end, STEP))
     while some := list(itertools.islice(windows, 4096)):
         np.maximum.at(out, [i for i, _ in some], network.probability(np.stack([window(*places[i], at) for i, at in some])))
     return out

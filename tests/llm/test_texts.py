@@ -89,6 +89,15 @@ def test_secrets_of_letters_alone_are_found_and_long_words_stay():
     assert secrets.find_secrets([prose], network) == [[]]
 
 
+def test_secrets_far_into_a_long_run_are_found():
+    network, rng = secrets.trained_network(), np.random.default_rng(9)
+    path = "https://storage.example.com/customers/archive/2021/exports/monthly-report/private/download"
+    keys = ["".join(rng.choice(list(string.ascii_letters + string.digits), 32)) for _ in range(100)]  # made up for this test
+    found = secrets.find_secrets([f"{path}/{key} " for key in keys], network)
+    assert sum(any(s[1] < len(path) < s[2] for s in spans) for spans in found) > 90
+    assert secrets.find_secrets([path], network) == [[]]
+
+
 def test_secrets_are_replaced_and_other_rows_stay(spark, odd_documents):
     made_up = spark.createDataFrame([(9, 'x Token = "abcdefgh1" y', "en", "a"), (10, "password: short", "en", "a")], odd_documents.schema)
     rows = secrets.without_secrets(made_up.unionByName(odd_documents)).collect()
