@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabml.llm import metric_tree, mixing, near_duplicates, packing, projection_forest, sharding
+from tabml.llm import metric_tree, mixing, near_duplicates, packing, projection_forest, sharding, tokens
 from tabml.llm.vector_search import search_all
 
 
@@ -69,6 +69,16 @@ def test_packing_loses_no_token_and_respects_all_limits(odd_documents, no_docume
     assert packing.pack_documents(no_documents).count() == 0
 
 
+def test_ids_equal_the_tokenizer_where_texts_hold_added_tokens():
+    from tokenizers import Tokenizer
+
+    path = tokens.vocabulary_path()
+    plain = Tokenizer.from_file(path.replace(".tiktoken", ".json"))
+    for text in ("a<|endoftext|>b", "<|endoftext|>", "one  <|endoftext|>  two\n<|endoftext|><|endoftext|>", "<|endoftext| >", "日本 <|endoftext|>é"):
+        assert tokens.encode(text, path).tolist() == plain.encode(text, add_special_tokens=False).ids
+    assert 50256 in tokens.encode("a<|endoftext|>b", path)
+
+
 def test_packing_conversations_limits_loss_tokens(spark):
     turns = [(c, t, "assistant" if t % 2 else "user", "some words to say " * (c + 1)) for c in range(20) for t in range(4)]
     rows = packing.pack_conversations(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"),
