@@ -88,7 +88,7 @@ class _Signer:
         key = np.concatenate(keys).view(np.int64)
         band, signature = np.concatenate(bands).view(np.int64), np.concatenate(signatures).view(np.int64)
         return {
-            "doc_id": batch["doc_id"], "n_shingles": np.concatenate(sizes), "k1": key[:, 0], "k2": key[:, 1],
+            "doc_id": batch["doc_id"], "text_key": batch["text_key"], "n_shingles": np.concatenate(sizes), "k1": key[:, 0], "k2": key[:, 1],
             "bands": lists(band.ravel(), np.arange(len(band) + 1) * BANDS),
             "signature": lists(signature.ravel(), np.arange(len(band) + 1) * SIGNATURE_LONGS),
         }
@@ -121,11 +121,21 @@ def estimated_similarity(a: Column, b: Column) -> Column:
     return (F.lit(1.0) - differ / F.lit(MINIMA) - F.lit(0.25)) / F.lit(0.75)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """`docs` (doc_id, text) with a hash of the text. It tells rows apart whose doc_id is null or repeated."""
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+
+
+def _is_least() -> Column:
+    """Whether a row (doc_id, text_key) is the one that `least` names."""
+    return F.col("doc_id").eqNullSafe(F.col("least.doc_id")) & (F.col("text_key") == F.col("least.text_key"))
+
+
 def _sets(nodes: DataFrame, docs: DataFrame, width: int) -> DataFrame:
-    """Full sets (node, members) of some `nodes` (node, least_id, k1, k2)."""
-    texts = docs.select("doc_id", "text").join(nodes.select("node", "least_id", "k1", "k2"), F.col("doc_id") == F.col("least_id"))
+    """Full sets (node, members) of some `nodes` (node, least, k1, k2)."""
+    texts = docs.join(nodes.select("node", "least", "k1", "k2"), _is_least())
     sets = map_batches(texts.select("node", "k1", "k2", "text"), _SetsOf(width), "node long, same boolean, members array<long>")
-    # an id that several texts carry brings each of them; only the class's own text counts
+    # rows that repeat bring their text each time
     return sets.filter("same").dropDuplicates(["node"]).select("node", "members")
 
 
@@ -202,23 +212,19 @@ def _links_between(found: DataFrame, percent: int) -> DataFrame:
     return _similar(_promising(pairs, found.select("node", "signature"), percent), found.select("node", "members"), percent)
 
 
-def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
-    """Returns (doc_id, n_shingles, component_id, kept) for each row of `docs` (doc_id, text, ...).
+def _components(docs: DataFrame, percent: int, width: int) -> DataFrame:
+    """Each row's doc_id, text_key and n_shingles, with `least`, the row that stands for its component.
 
-    component_id is the least doc_id that links lead to; kept marks the document that carries
-    it. Words are compared without regard to the case of A-Z. A text of fewer words than
-    `width` is one shingle. Null, empty and blank texts have an empty set and link to nothing.
-    Equal rows get equal results. Rows with one doc_id and different texts are separate
-    documents. Rows with a null doc_id take part but never name a component that has another
-    id. Other columns are ignored.
+    That is the row with the least doc_id; null ones come last.
     """
-    docs = docs.select("doc_id", "text")
+    docs = _keyed(docs)
     signed = checkpointed(map_batches(
         docs, _Signer(width),
-        "doc_id long, n_shingles long, k1 long, k2 long, bands array<long>, signature array<long>"))
+        "doc_id long, text_key long, n_shingles long, k1 long, k2 long, bands array<long>, signature array<long>"))
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
     nodes = checkpointed(
         signed.filter("n_shingles > 0").groupBy("k1", "k2")
-        .agg(F.min("doc_id").alias("least_id"), F.first("bands").alias("bands"), F.first("signature").alias("signature"))
+        .agg(F.min(row).alias("least"), F.first("bands").alias("bands"), F.first("signature").alias("signature"))
         .withColumn("node", F.monotonically_increasing_id()))
     members = nodes.select(F.explode("bands").alias("band"), "node")
     # the least by one of a few orders, so that buckets of one large group have different hubs
@@ -244,24 +250,39 @@ def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataF
     more = _links_between(found, percent)
     parts = connected_components(parts.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
-    labelled = nodes.select("node", "k1", "k2", "least_id").join(parts, "node", "left").withColumn(
+    labelled = nodes.select("node", "k1", "k2", F.col("least").alias("own")).join(parts, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
-    names = labelled.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    named = labelled.join(names, "component").select("k1", "k2", "component_id")
-    linked = signed.filter("n_shingles > 0").select("doc_id", "n_shingles", "k1", "k2").join(named, ["k1", "k2"])
-    alone = signed.filter("n_shingles = 0").withColumn("component_id", F.col("doc_id"))
-    columns = ["doc_id", "n_shingles", "component_id"]
-    return (linked.select(columns).unionByName(alone.select(columns))
-            .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    names = labelled.groupBy("component").agg(F.min("own").alias("least"))
+    named = labelled.join(names, "component").select("k1", "k2", "least")
+    linked = signed.filter("n_shingles > 0").select("doc_id", "text_key", "n_shingles", "k1", "k2").join(named, ["k1", "k2"])
+    alone = signed.filter("n_shingles = 0").withColumn("least", row)
+    columns = ["doc_id", "text_key", "n_shingles", "least"]
+    return linked.select(columns).unionByName(alone.select(columns))
+
+
+def near_duplicates(docs: DataFrame, percent: int = 80, width: int = 5) -> DataFrame:
+    """Returns (doc_id, n_shingles, component_id, kept) for each row of `docs` (doc_id, text, ...).
+
+    component_id is the least doc_id that links lead to; kept marks the document that carries
+    it. Words are compared without regard to the case of A-Z. A text of fewer words than
+    `width` is one shingle. Null, empty and blank texts have an empty set and link to nothing.
+    Equal rows get equal results. Rows with one doc_id and different texts are separate
+    documents. Rows with a null doc_id take part but never name a component that has another
+    id. Other columns are ignored.
+    """
+    return _components(docs, percent, width).select(
+        "doc_id", "n_shingles", F.col("least.doc_id").alias("component_id"), F.col("doc_id").eqNullSafe(F.col("least.doc_id")).alias("kept"))
 
 
 def without_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     """`docs` with one document of each group of near-duplicates: the one with the least doc_id.
 
-    Of rows that agree in doc_id and text, one stays.
+    Of rows that agree in doc_id and text, one stays. Rows with a null or repeated doc_id are told
+    apart by their texts.
     """
-    kept = near_duplicates(docs, percent).filter("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["doc_id", "text"])
+    kept = _components(docs, percent, width=5).filter(_is_least()).select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_text"))
+    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:

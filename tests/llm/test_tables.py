@@ -49,6 +49,14 @@ def test_near_duplicates_of_odd_and_no_rows(odd_documents, no_documents):
     assert kept.filter("doc_id = 1").count() == 1 and kept.columns == odd_documents.columns
 
 
+def test_near_duplicates_without_ids_or_with_repeated_ones(spark):
+    one, other, third = (" ".join(f"{name}{i}" for i in range(100)) for name in "abc")
+    rows = [(None, one), (None, one + " end"), (7, other), (7, third), (3, third + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in near_duplicates.without_near_duplicates(docs).collect()]
+    assert len(kept) == 3 and {(7, other), (3, third + " end")} < set(kept)
+
+
 def test_packing_loses_no_token_and_respects_all_limits(odd_documents, no_documents):
     from tokenizers import Tokenizer
 
