@@ -71,6 +71,9 @@ reach me: {email|kim (at) example (dot) com}
 mail {email|lee.w@example.org} or {email|pat_3@mail.example.com} instead
 mail {email|ann at example dot com}
 please write {email|bo at mail dot example dot org} or call
+WRITE TO {email|JO.FIELD AT MAIL DOT EXAMPLE DOT ORG} TODAY
+ask {email|max at news dot office dot company dot example dot org} for news
+LOOK AT THE DOT ON THE MAP
 we meet at noon, the dot on the map marks the door
 she looked at the dot and left at 9
 look at page 12 and at table 3
@@ -236,7 +239,7 @@ def trained_chain() -> Chain:
     return Chain().fit([_features(words) for words, _ in pairs], [tags for _, tags in pairs])
 
 
-_cue = re.compile(r"[0-9@]+|[\[(]at[\])]| at (?=\S+ (?:\S+ )?dot )")
+_cue = re.compile(r"(?i:[0-9@]+|[\[(](?:at|dot)[\])]| at (?=\S+ (?:\S+ )?dot )| dot )")
 #: Characters on either side of a cue that are decoded with it.
 _AROUND = 40
 
@@ -263,7 +266,7 @@ def _right_form(kind: str, text: str) -> bool:
         return 8 <= len(digits) <= 15
     if kind == "ip":
         return bool(m := _ip.fullmatch(text)) and all(map(_small, m.groups()))
-    return bool(re.search(r"@|\bat\b", text)) and bool(re.search(r"\.|\bdot\b", text))
+    return bool(re.search(r"(?i)@|\bat\b", text)) and bool(re.search(r"(?i)\.|\bdot\b", text))
 
 
 def find_private(texts: list[str], chain: Chain) -> list[list[Span]]:

@@ -72,6 +72,12 @@ def test_private_data_model_finds_other_forms_and_leaves_plain_text():
     assert found == [[("card", "4111111111111111"), ("card", "5500005555555559")], [("phone", "(020) 7946 0018")], []]
 
 
+def test_spelled_out_addresses_are_found_whole_and_in_capitals():
+    made_up = ["anna at research dot northern dot laboratories dot example dot org", "ANNA AT MAIL DOT EXAMPLE DOT ORG"]
+    found = private_data.find_private([f"so {address} then" for address in made_up], private_data.trained_chain())
+    assert found == [[("email", 3, 3 + len(address), False)] for address in made_up]
+
+
 def test_secret_network_keeps_its_recall_on_new_findings():
     network, rows = secrets.trained_network(), secrets.labelled_findings(1000, seed=77)
     scores = secrets.finding_scores(rows, network)  # 0 for a secret that is no candidate
