@@ -3,7 +3,8 @@
 Words are the runs of bytes that are not ASCII white space, compared without regard to
 the case of A-Z. They are found and hashed with array operations over the UTF-8 bytes, a
 few megabytes at a time, so that no Python object is made for a word. Word hashes are
-64 bits wide and depend on nothing but the word.
+64 bits wide and depend on nothing but the word. Other kinds of words can be had by naming the
+bytes that part them.
 """
 
 from __future__ import annotations
@@ -87,21 +88,24 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets, data
 
 
-def word_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[Words]:
-    """All words of all texts, in slices of whole texts of about `slice_bytes` bytes."""
+def word_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES, space: np.ndarray = _SPACE) -> Iterator[Words]:
+    """All words of all texts, in slices of whole texts of about `slice_bytes` bytes.
+
+    `space` tells for each of the 256 bytes whether it parts words.
+    """
     offsets, data = text_buffers(texts)
     n, first = len(offsets) - 1, 0
     while first < n:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + slice_bytes, "right")) - 1)
         last = min(last, n)
-        yield _words(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
+        yield _words(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first], space)
         first = last
 
 
-def _words(first: int, data: np.ndarray, bounds: np.ndarray) -> Words:
+def _words(first: int, data: np.ndarray, bounds: np.ndarray, space: np.ndarray) -> Words:
     size = len(data)
     inside = np.zeros(size + 2, bool)  # one place on either side
-    inside[1:-1] = ~_SPACE[data]
+    inside[1:-1] = ~space[data]
     breaks = np.zeros(size + 1, bool)
     breaks[bounds] = True
     start = np.flatnonzero(inside[1:] & (~inside[:-1] | breaks))
