@@ -41,7 +41,7 @@ def matrix(column: pa.Array) -> np.ndarray:
     return out
 
 
-def _fitted(rows: np.ndarray, width: int) -> np.ndarray:
+def fitted(rows: np.ndarray, width: int) -> np.ndarray:
     """Rows of exactly `width` columns; what a row lacks is zero, and what it has beyond meets zeros."""
     return np.pad(rows, ((0, 0), (0, max(0, width - rows.shape[1]))))[:, :width]
 
@@ -56,6 +56,12 @@ def best(places: np.ndarray, scores: np.ndarray, ids: np.ndarray, k: int) -> np.
     return chosen[np.lexsort((ids[places[chosen]], -scores[chosen]))][:k]
 
 
+def usable_vectors(vectors: DataFrame, *others: str) -> DataFrame:
+    """vec_id, embedding and `others` of the rows whose vector is not null and has finite components only."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return vectors.select("vec_id", "embedding", *others).filter(F.col("embedding").isNotNull() & finite)
+
+
 def search_all(vectors: DataFrame, is_query: Column, index: type, k: int, score: str,
                nonzero: bool = False) -> DataFrame:
     """(query_id, rank, vec_id, score) with the k best of all other rows for each query row.
@@ -66,8 +72,7 @@ def search_all(vectors: DataFrame, is_query: Column, index: type, k: int, score:
     out of its own result only, so a repeated row finds its copies, and a repeated query is
     answered each time.
     """
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = vectors.select("vec_id", "embedding").filter(F.col("embedding").isNotNull() & finite)
+    usable = usable_vectors(vectors)
     if nonzero:
         usable = usable.filter(F.exists("embedding", lambda x: x != 0))
     usable = checkpointed(usable.withColumn("row", F.monotonically_increasing_id()))
@@ -96,7 +101,7 @@ def search_all(vectors: DataFrame, is_query: Column, index: type, k: int, score:
                     width = max((r.shape[1] for r in rows), default=0)
                     places = {int(r): i for i, r in enumerate(np.concatenate([p["row"] for p in waiting]))} if waiting else {}
                     ids = np.concatenate([p["vec_id"].to_numpy(zero_copy_only=False) for p in waiting]) if waiting else np.zeros(0, np.int64)
-                    found, waiting = index(ids, np.concatenate([_fitted(r, width) for r in rows])) if rows else None, []
+                    found, waiting = index(ids, np.concatenate([fitted(r, width) for r in rows])) if rows else None, []
                 if found is None:
                     continue
                 out = []
