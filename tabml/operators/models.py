@@ -140,4 +140,24 @@ def tree_rules(spark: SparkSession, model, folder: str, model_name: str) -> Data
         F.col("impurity").cast("double").alias("impurity"),
         F.col("gain").cast("double").alias("gain"),
         F.col("rawCount").cast("bigint").alias("rows"),
+        F.col("impurityStats").alias("class_weights"),
     )
+
+
+def rules_text(nodes: dict, names: list[str], categories: dict[str, list[str]], node: int = 0, depth: int = 0) -> str:
+    """One tree of ``tree_rules`` (node number to row) as nested if/else lines, two spaces to a level.
+
+    ``names`` are the features' names; ``categories`` lists the values of those that are categories. A leaf says the
+    more common class and the share of class 1 among its training rows.
+    """
+    own, indent = nodes[node], "  " * depth
+    if own["left"] is None:
+        share = own["class_weights"][1] / sum(own["class_weights"])
+        return f"{indent}predict {int(share > 0.5)} ({share:.6f})\n"
+    name = names[own["feature"]]
+    if own["categories"] is None:
+        condition = f"{name} <= {own['threshold']!r}"
+    else:
+        condition = f"{name} in {{{', '.join(categories[name][int(i)] for i in sorted(own['categories']))}}}"
+    left, right = (rules_text(nodes, names, categories, own[side], depth + 1) for side in ("left", "right"))
+    return f"{indent}if {condition}:\n{left}{indent}else:\n{right}"

@@ -1,19 +1,24 @@
-"""Current-state tables maintained from batches: the latest sale of each house.
-
-The state lives in versioned Parquet folders ``<target>/v000001``, ``v000002``...
-Applying a batch reads the newest complete version, merges the batch by one
-aggregation per house id (no join), and writes the next version; a version is
-complete once Spark has written its ``_SUCCESS`` marker. A run that stops
-mid-write leaves an incomplete version that readers ignore and the next apply
-replaces.
+"""Tables that jobs replace or keep up to date, safe against runs that stop midway.
+
+A replaced table lives in numbered folders. A new version is written beside the old one and counts once Spark
+has marked it complete, so readers never meet a half-written table, and results returned earlier stay readable.
+
+The table of latest sales is kept in buckets by house id. A batch rewrites the buckets it touches. A small commit
+record, itself such a replaced table, says which version holds each bucket.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tabml.session import shared_folder
+
+BUCKETS = 64
+
 STATE_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
     T.StructField("date", T.StringType()),
@@ -22,30 +27,43 @@ STATE_SCHEMA = T.StructType([
 ])
 
 
-def _fs(spark, path):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm, p
+def table_folder(spark: SparkSession, name: str, source: str) -> str:
+    """Where the table ``name`` derived from the folder ``source`` is kept."""
+    return f"{shared_folder(spark)}/tabml-tables/{name}-{hashlib.sha1(source.encode()).hexdigest()[:12]}"
+
+
+def _versions(spark: SparkSession, target: str) -> dict[int, bool]:
+    """Numbers of the versions in ``target``, and whether each is complete."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    folder = path(target)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return {}
+    found = [st.getPath() for st in fs.listStatus(folder) if st.isDirectory()]
+    return {int(p.getName()[1:]): fs.exists(path(p, "_SUCCESS")) for p in found
+            if p.getName().startswith("v") and p.getName()[1:].isdigit()}
+
 
+def _version_path(target: str, version: int) -> str:
+    return f"{target.rstrip('/')}/v{version:06d}"
 
-def complete_versions(spark: SparkSession, target: str):
-    fs, jvm, p = _fs(spark, target)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v") and name[1:].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[1:]))
-    return sorted(out)
 
+def next_version(spark: SparkSession, target: str) -> int:
+    """A number that no run has used, complete or not."""
+    return max(_versions(spark, target), default=0) + 1
 
-def current_state(spark: SparkSession, target: str) -> DataFrame:
-    versions = complete_versions(spark, target)
-    if not versions:
-        return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.parquet(f"{target.rstrip('/')}/v{versions[-1]:06d}")
+
+def current_table(spark: SparkSession, target: str) -> DataFrame | None:
+    """The newest complete version, if there is one."""
+    complete = [version for version, done in _versions(spark, target).items() if done]
+    return spark.read.parquet(_version_path(target, max(complete))) if complete else None
+
+
+def replace_table(df: DataFrame, target: str) -> DataFrame:
+    """Write ``df`` as the new version of the table in ``target`` and return it."""
+    path = _version_path(target, next_version(df.sparkSession, target))
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def batch_state(batch: DataFrame) -> DataFrame:
@@ -71,20 +89,38 @@ def merge_states(old: DataFrame, new: DataFrame) -> DataFrame:
     ).select("id", F.col("_l.date").alias("date"), F.col("_l.price").alias("price"), "dates")
 
 
-def upsert_latest_sales(spark: SparkSession, target: str, batch: DataFrame) -> int:
-    """Apply one batch of sales; returns the new version number.
+def _held(spark: SparkSession, target: str) -> dict[int, int]:
+    """The version that holds each bucket, by the newest commit record."""
+    record = current_table(spark, f"{target}/commits")
+    return {r["bucket"]: r["version"] for r in record.collect()} if record else {}
+
+
+def _read_buckets(spark: SparkSession, target: str, held: dict[int, int]) -> DataFrame:
+    paths = [f"{_version_path(f'{target}/data', version)}/bucket={bucket}" for bucket, version in sorted(held.items())]
+    return spark.read.schema(STATE_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], STATE_SCHEMA)
+
+
+def upsert_latest_sales(spark: SparkSession, target: str, batch: DataFrame, buckets: int = BUCKETS) -> set[int]:
+    """Apply one batch of sales; returns the buckets it rewrote.
 
-    Inserts new ids, replaces a row only by a later sale, and is a no-op in
-    content when the same batch is applied again.
+    Inserts new ids, replaces a row only by a later sale, and is a no-op in content when the same batch is applied
+    again. One run at a time may write a table, always with the same number of ``buckets``.
     """
-    versions = complete_versions(spark, target)
-    nxt = (versions[-1] + 1) if versions else 1
-    merged = merge_states(current_state(spark, target), batch_state(batch))
-    merged.write.mode("overwrite").parquet(f"{target.rstrip('/')}/v{nxt:06d}")
-    return nxt
+    bucket = F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
+    touched = {r[0] for r in batch.select(bucket).distinct().collect()}
+    if not touched:
+        return touched
+    held = _held(spark, target)
+    old = _read_buckets(spark, target, {b: v for b, v in held.items() if b in touched})
+    version = next_version(spark, f"{target}/data")
+    merged = merge_states(old, batch_state(batch)).withColumn("bucket", bucket)
+    merged.repartition("bucket").write.partitionBy("bucket").parquet(_version_path(f"{target}/data", version))
+    rows = sorted({**held, **dict.fromkeys(touched, version)}.items())
+    replace_table(spark.createDataFrame(rows, "bucket int, version int").coalesce(1), f"{target}/commits")
+    return touched
 
 
 def latest_sales_table(spark: SparkSession, target: str) -> DataFrame:
     """(id, date, price, sales): each house's latest sale and its count of sale dates."""
-    s = current_state(spark, target)
+    s = _read_buckets(spark, target, _held(spark, target))
     return s.select("id", "date", "price", F.size("dates").cast("bigint").alias("sales"))

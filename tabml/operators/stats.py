@@ -241,17 +241,6 @@ def approx_quantiles(df: DataFrame, group_cols, value: str, probs,
     return df.groupBy(*group_cols).agg(q.alias("_q"), F.count(F.lit(1)).alias("_n"))
 
 
-def exact_median_by(df: DataFrame, group_cols, value: str) -> DataFrame:
-    """Exact median per group, the mean of the two middle values for even counts.
-
-    Values are first counted per (group, value) with map-side combine, so the
-    final aggregate holds one entry per distinct value, not per row.
-    """
-    counted = df.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_w"))
-    return counted.groupBy(*group_cols).agg(
-        F.expr(f"percentile(`{value}`, 0.5, _w)").alias("median"))
-
-
 def deal_by_key(df: DataFrame, key: str, rows_each: int = 100_000) -> DataFrame:
     """Partition by hash of ``key`` and order by it, in as many partitions as the row count asks.
 

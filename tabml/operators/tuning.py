@@ -2,7 +2,7 @@
 
 The inner split is a hash of each row's values rather than ``rand()``: a lost
 and recomputed partition reproduces the same split, and so does a rerun. The
-two inner tables are persisted while the grid is fitted and released after.
+training rows are persisted once, for the grid and the refit, and released after.
 Grid points are fitted concurrently from a thread pool; each fit is an
 ordinary distributed Spark job.
 """
@@ -73,21 +73,20 @@ def tune(make_estimator, grid, train: DataFrame, score=r2_score, seed: int = 7,
 
     Scores that are NaN or missing never win.
     """
-    inner_train, inner_valid = row_split(train, split_cols, seed, train_share)
-    inner_train = inner_train.persist(StorageLevel.MEMORY_AND_DISK)
-    inner_valid = inner_valid.persist(StorageLevel.MEMORY_AND_DISK)
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        inner_train, inner_valid = row_split(train, split_cols, seed, train_share)
+
         def run(point):
             model = make_estimator(*point).fit(inner_train)
             return score(model.transform(inner_valid))
 
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             metrics = list(pool.map(run, grid))
+        best_i = _pick_best(metrics)
+        best_model = make_estimator(*grid[best_i]).fit(train)
     finally:
-        inner_train.unpersist()
-        inner_valid.unpersist()
-    best_i = _pick_best(metrics)
-    best_model = make_estimator(*grid[best_i]).fit(train)
+        train.unpersist()
     return TuningResult(best_model, grid[best_i], list(grid), metrics)
 
 

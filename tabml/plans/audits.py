@@ -1,11 +1,14 @@
-"""Data-quality audits across the exports: country values and model-input NULLs."""
+"""Data-quality audits across the exports: country values, text columns and model-input NULLs."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.functions.columns import country_group, ratio
+from tabml.operators.prepare import active_rows
 from tabml.plans.common import table
 
 CLEAN_CODE = r"^([A-Z]{2}|UNKNOWN)\z"
@@ -93,42 +96,66 @@ def _null_audit(df: DataFrame, job: str, cols) -> DataFrame:
         for i, c in enumerate(cols)])))
 
 
+#: what each model job needs, by its table
+NEEDED = {
+    "gym_reps": ("gym_competitors", ["Gender", "Age", "Height", "Weight", "NoOfReps"]),
+    "house_price": ("house_sales", ["bedrooms", "bathrooms", "sqft_living", "sqft_above_percentage", "floors",
+                                    "condition", "grade", "zipcode", "waterfront"]),
+    "subscriber_views": ("chapter_views", ["payment_method_type", "country", "rebill_period_in_months", "age"]),
+    "trial_conversion": ("free_trials", ["rebill_period", "chapter_access_count", "seconds_watched"]),
+}
+
+
 def model_input_null_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rows each model job sets aside for a missing input, per job and column."""
-    gym = table(spark, sf_dir, "gym_competitors")
-    houses = table(spark, sf_dir, "house_sales").select(
-        ratio("sqft_above", "sqft_living").alias("sqft_above_percentage"))
-    views = table(spark, sf_dir, "chapter_views").filter(
-        F.col("is_cancelled") == F.lit(False))
-    trials = table(spark, sf_dir, "free_trials")
-    parts = [
-        _null_audit(gym, "gym_reps", ["Gender", "Age", "Height", "Weight", "NoOfReps"]),
-        _null_audit(houses, "house_price", ["sqft_above_percentage"]),
-        _null_audit(views, "subscriber_views", ["age", "payment_method_type", "country"]),
-        _null_audit(trials, "trial_conversion", ["seconds_watched"]),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _duck_audit(job, source, cols, where="TRUE"):
+    entering = {name: table(spark, sf_dir, name) for name, _ in NEEDED.values()}
+    entering["house_sales"] = entering["house_sales"].withColumn("sqft_above_percentage", ratio("sqft_above", "sqft_living"))
+    entering["chapter_views"] = active_rows(entering["chapter_views"])
+    return reduce(DataFrame.unionByName, (_null_audit(entering[name], job, cols) for job, (name, cols) in NEEDED.items()))
+
+
+def _duck_audit(job, source, cols):
     any_null = " OR ".join(f"{c} IS NULL" for c in cols)
     return "\nUNION ALL\n".join(
         f"SELECT '{job}' AS job, '{c}' AS \"column\", COUNT(*) AS rows_total, "
         f"COUNT(*) FILTER (WHERE {c} IS NULL) AS rows_null, "
-        f"COUNT(*) FILTER (WHERE {any_null}) AS rows_set_aside FROM {source} WHERE {where}"
+        f"COUNT(*) FILTER (WHERE {any_null}) AS rows_set_aside FROM {source}"
         for c in cols)
 
 
-MODEL_INPUT_NULL_AUDIT_SQL = "\nUNION ALL\n".join([
-    _duck_audit("gym_reps", "gym_competitors", ["Gender", "Age", "Height", "Weight", "NoOfReps"]),
-    _duck_audit("house_price",
-                "(SELECT CASE WHEN sqft_living = 0 THEN NULL ELSE "
-                "CAST(sqft_above AS DOUBLE) / sqft_living END AS sqft_above_percentage "
-                "FROM house_sales) h", ["sqft_above_percentage"]),
-    _duck_audit("subscriber_views", "chapter_views", ["age", "payment_method_type", "country"],
-                "is_cancelled = false"),
-    _duck_audit("trial_conversion", "free_trials", ["seconds_watched"]),
-])
+_ENTERING = {
+    "house_sales": """(SELECT *, CASE WHEN sqft_living = 0 THEN NULL ELSE CAST(sqft_above AS DOUBLE) / sqft_living END
+                       AS sqft_above_percentage FROM house_sales) h""",
+    "chapter_views": "(SELECT * FROM chapter_views WHERE is_cancelled = false) v",
+}
+
+MODEL_INPUT_NULL_AUDIT_SQL = "\nUNION ALL\n".join(
+    _duck_audit(job, _ENTERING.get(name, name), cols) for job, (name, cols) in NEEDED.items())
+
+
+TEXT_COLUMNS = {"gym_competitors": ["Gender"], "house_sales": ["date"], "chapter_views": ["payment_method_type", "country"],
+                "free_trials": ["country"]}
+
+
+def text_columns_describe(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Values, missing ones, distinct ones, and first and last in code-point order, of every text column.
+
+    Each table is read once, and its rows are counted per value before anything else.
+    """
+    def described(name: str, columns: list[str]) -> DataFrame:
+        cells = F.inline(F.array(*(F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in columns)))
+        values = table(spark, sf_dir, name).select(cells).groupBy("column", "value").agg(F.count(F.lit(1)).alias("rows"))
+        present = F.when(F.col("value").isNotNull(), F.col("rows")).otherwise(0)
+        found = values.groupBy("column").agg(
+            F.sum(present).alias("count"), F.sum(F.col("rows") - present).alias("nulls"), F.count("value").alias("distinct_values"),
+            F.min("value").alias("min"), F.max("value").alias("max"))
+        every = spark.createDataFrame([(name, c) for c in columns], "table string, column string")  # empty tables too
+        return every.join(found, "column", "left").na.fill(0, ["count", "nulls", "distinct_values"]).select("table", *found.columns)
+
+    return reduce(DataFrame.unionByName, (described(name, columns) for name, columns in TEXT_COLUMNS.items()))
+
+
+TEXT_COLUMNS_DESCRIBE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{name}' AS "table", '{c}' AS "column", COUNT({c}) AS count, COUNT(*) - COUNT({c}) AS nulls,
+       COUNT(DISTINCT {c}) AS distinct_values, MIN({c}) AS min, MAX({c}) AS max FROM {name}"""
+    for name, columns in TEXT_COLUMNS.items() for c in columns)

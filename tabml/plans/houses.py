@@ -16,6 +16,7 @@ from tabml.operators.features import (dictionary_labels, encoding_stages,
 from tabml.operators.metrics import regression_metrics
 from tabml.operators.models import fit_elastic_net, linear_estimator, model_coefficients
 from tabml.operators.prepare import dedupe_rows, keyed_split, set_aside_nulls
+from tabml.operators.ranks import exact_medians
 from tabml.operators.stats import (approx_quantiles, correlation_matrix, describe_columns,
                                    describe_fields, gram_correlations, target_correlations)
 from tabml.operators.tuning import grid_table, param_grid, r2_score, tune
@@ -304,19 +305,17 @@ def _sales_once(spark, sf_dir):
     return _sales(spark, sf_dir).dropDuplicates(["id", "date"])
 
 
-def house_monthly_price_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Sales, exact median and mean price per calendar month of sale.
+def _with_medians(means: DataFrame, sales: DataFrame, by: str) -> DataFrame:
+    """``means`` (one row per value of ``by``, NULL included) with the exact median price of each."""
+    medians = exact_medians(sales, [by], "price").select(F.col(by).alias("_by"), F.col("median").alias("median_price"))
+    return means.join(medians, means[by].eqNullSafe(medians["_by"]))
 
-    Prices are first counted per (month, price) with map-side combine; one
-    aggregate over those counts then gives the sales, the weighted mean and the
-    exact median, with no second scan or join.
-    """
+
+def house_monthly_price_trend(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Sales, exact median and mean price per calendar month of sale."""
     s = _sales_once(spark, sf_dir).select(month_start(sale_day("date")).alias("month"), "price")
-    counted = s.groupBy("month", "price").agg(F.count(F.lit(1)).alias("_w"))
-    return counted.groupBy("month").agg(
-        F.sum("_w").cast("bigint").alias("sales"),
-        F.expr("percentile(price, 0.5, _w)").alias("median_price"),
-        (F.sum(F.col("price") * F.col("_w")) / F.sum("_w")).alias("mean_price"))
+    means = s.groupBy("month").agg(F.count(F.lit(1)).alias("sales"), F.avg("price").alias("mean_price"))
+    return _with_medians(means, s, "month").select("month", "sales", "median_price", "mean_price")
 
 
 HOUSE_MONTHLY_PRICE_TREND_SQL = """
@@ -330,10 +329,9 @@ def house_zipcode_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per zipcode: sales, houses, exact median price and mean price per square foot."""
     s = _sales_once(spark, sf_dir)
     per_sqft = F.when(F.col("sqft_living") > 0, F.col("price") / F.col("sqft_living"))
-    return s.groupBy("zipcode").agg(F.count(F.lit(1)).cast("bigint").alias("sales"),
-                                    F.countDistinct("id").cast("bigint").alias("houses"),
-                                    F.expr("percentile(price, 0.5)").alias("median_price"),
-                                    F.avg(per_sqft).alias("mean_price_per_sqft"))
+    means = s.groupBy("zipcode").agg(F.count(F.lit(1)).alias("sales"), F.countDistinct("id").alias("houses"),
+                                     F.avg(per_sqft).alias("mean_price_per_sqft"))
+    return _with_medians(means, s, "zipcode").select("zipcode", "sales", "houses", "median_price", "mean_price_per_sqft")
 
 
 HOUSE_ZIPCODE_PRICES_SQL = """

@@ -8,8 +8,6 @@ month, and current-state tables per subscriber.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -26,10 +24,10 @@ from tabml.operators.metrics import (binary_report, class_rates, classification_
 from tabml.operators.models import (fit_linear, fit_logistic, linear_estimator,
                                     logistic_estimator, model_coefficients)
 from tabml.operators.prepare import active_rows, dedupe_rows, row_split, set_aside_nulls
+from tabml.operators.state import replace_table, table_folder
 from tabml.operators.stats import spread
 from tabml.operators.tuning import accuracy_score, grid_table, param_grid, r2_score, tune
 from tabml.plans.common import cached, table
-from tabml.session import shared_folder
 
 CATEGORICAL = ["payment_method_type", "country", "rebill_period_in_months"]
 NUMERIC = ["firstSub", "age", "all_time_views", "last_month_views"]
@@ -349,31 +347,27 @@ def churn_training_accuracy(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- tuned models
 
+def fit_tuned(train: DataFrame, kind: str, handle_invalid: str = "skip") -> dict:
+    """Encode prepared rows, tune the 18 grid points on an inner split and refit the winner.
+
+    ``kind`` is 'views' (least squares) or 'churn' (logistic regression).
+    """
+    train = spread(train)
+    enc = _encoder_pipeline(handle_invalid=handle_invalid).fit(train)
+    raw = CATEGORICAL + NUMERIC
+    encoded = enc.transform(train).select("customer_id", "observation_date", "label", "features", *raw)
+    make, score = (linear_estimator, r2_score) if kind == "views" else (logistic_estimator, accuracy_score)
+    result = tune(make, param_grid(REGS, L1S), encoded, score=score, seed=INNER_SEED, train_share=TRAIN_SHARE,
+                  split_cols=["customer_id", "observation_date", "label"] + raw, parallelism=6)
+    return {"encoder": enc, "tuning": result, "encoded_train": encoded}
+
+
 def _tuned(spark, sf_dir, kind):
     def build():
         used, aside = prepared_rows(_views(spark, sf_dir),
                                     label="views" if kind == "views" else "inactive")
         train, holdout = row_split(used, used.columns, SPLIT_SEED, TRAIN_SHARE)
-        train = spread(train)
-        enc = _encoder_pipeline(handle_invalid="skip").fit(train)
-        raw = CATEGORICAL + NUMERIC
-        encoded = enc.transform(train).select("customer_id", "observation_date", "label",
-                                              "features", *raw)
-        if kind == "views":
-            make, score = linear_estimator, r2_score
-        else:
-            make, score = logistic_estimator, accuracy_score
-        # persisted only while the grid and the refit read it, then released
-        encoded = encoded.persist()
-        try:
-            result = tune(make, param_grid(REGS, L1S), encoded, score=score, seed=INNER_SEED,
-                          train_share=TRAIN_SHARE,
-                          split_cols=["customer_id", "observation_date", "label"] + raw,
-                          parallelism=6)
-        finally:
-            encoded.unpersist()
-        return {"encoder": enc, "tuning": result, "encoded_train": encoded,
-                "holdout": holdout, "set_aside": aside}
+        return {**fit_tuned(train, kind), "holdout": holdout, "set_aside": aside}
     return cached(spark, (f"{kind}_tuned", sf_dir), build, "chapter_views")
 
 
@@ -413,14 +407,19 @@ def views_tuning_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
     return grid_table(spark, _tuned(spark, sf_dir, "views")["tuning"])
 
 
-def subscriber_churn_tuned(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Held-out observations classified by the tuned logistic churn model."""
+def scored_churn_holdout(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Held-out observations with label, prediction and the chance that nothing is watched."""
     scored = _scored_holdout(_tuned(spark, sf_dir, "churn"))
     return scored.select("customer_id", "observation_date", F.col("label").cast("int"),
                          F.col("prediction").cast("int"),
                          vector_to_array("probability")[1].alias("probability"))
 
 
+def subscriber_churn_tuned(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Held-out observations classified by the tuned logistic churn model."""
+    return scored_churn_holdout(spark, sf_dir)
+
+
 def subscriber_churn_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Accuracy (train and holdout), recall, precision, confusion counts and grid point."""
     fit = _tuned(spark, sf_dir, "churn")
@@ -571,17 +570,10 @@ def latest_observation_state(views: DataFrame) -> DataFrame:
         (F.col("s._cancel") == 1).alias("cancelled_on_last"))
 
 
-def write_latest_observation(views: DataFrame, path: str) -> DataFrame:
-    """Replace the current-state table at ``path`` and return it."""
-    latest_observation_state(views).write.mode("overwrite").parquet(path)
-    return views.sparkSession.read.parquet(path)
-
-
 def subscriber_latest_observation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Latest observation day per subscriber and what was recorded on it, written as a table."""
-    source = hashlib.sha1(sf_dir.encode()).hexdigest()[:12]  # each source folder has its own table
-    return write_latest_observation(
-        _views(spark, sf_dir), f"{shared_folder(spark)}/tabml-tables/subscriber_latest_observation-{source}")
+    return replace_table(latest_observation_state(_views(spark, sf_dir)),
+                         table_folder(spark, "subscriber_latest_observation", sf_dir))
 
 
 SUBSCRIBER_LATEST_OBSERVATION_SQL = """

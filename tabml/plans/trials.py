@@ -7,15 +7,19 @@ trial id, with their split rules as tables.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from itertools import accumulate
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabml.functions.columns import country_group, keyed_unit, label_at_least, register_grouping
-from tabml.operators.features import category_text_stage, decode_index, frequency_dictionary, index_category
-from tabml.operators.models import fit_decision_tree, fit_random_forest, tree_rules
+from tabml.functions.columns import country_group, keyed_unit, label_at_least, month_start, register_grouping
+from tabml.operators.features import category_text_stage, decode_index, dictionary_labels, frequency_dictionary, index_category
+from tabml.operators.models import fit_decision_tree, fit_random_forest, rules_text, tree_estimator, tree_rules
 from tabml.operators.prepare import set_aside_nulls
 from tabml.operators.stats import deal_by_key
 from tabml.plans.common import cached, table
@@ -189,22 +193,23 @@ FROM free_trials JOIN ({TRIAL_COUNTRY_LEGEND_SQL}) d ON value = {_DUCK_GROUP}
 
 # ---------------------------------------------------------------- model inputs
 
-def prepared_trials(trials: DataFrame):
+def prepared_trials(trials: DataFrame, *others: str):
     """(kept, set_aside): label and country group derived; rows with a NULL
-    feature (watch time, rebill period, chapters) set aside."""
+    feature (watch time, rebill period, chapters) set aside. ``others`` are kept too."""
     t = trials.select("trial_id", label_at_least("payments_made").alias("label"),
                       country_group("country").alias("country_group"), "rebill_period",
-                      "chapter_access_count", "seconds_watched")
+                      "chapter_access_count", "seconds_watched", *others)
     return set_aside_nulls(t, NEEDED)
 
 
-def feature_pipeline() -> Pipeline:
+def feature_pipeline(handle_invalid: str = "error") -> Pipeline:
     """Index the country group (nominal metadata kept for categorical splits) and
-    assemble [group index, rebill period, chapters, seconds watched]."""
+    assemble [group index, rebill period, chapters, seconds watched]. With ``handle_invalid``
+    'keep', groups unseen when fitting share an index of their own."""
     return Pipeline(stages=[
         category_text_stage(["country_group"]),
         StringIndexer(inputCol="country_group__txt", outputCol="country_group__idx",
-                      stringOrderType="frequencyDesc", handleInvalid="error"),
+                      stringOrderType="frequencyDesc", handleInvalid=handle_invalid),
         VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="error"),
     ])
 
@@ -337,3 +342,67 @@ def trial_tree_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     tree = tree_rules(spark, fit["tree"], folder, "tree")
     forest = tree_rules(spark, fit["forest"], folder, "forest")
     return tree.unionByName(forest)
+
+
+def trial_tree_rules_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The conversion tree and each forest tree as if/else text, with the names of country groups."""
+    fit = _models(spark, sf_dir)
+    names, groups = ["country", *FEATURES[1:]], dictionary_labels(fit["encoder"])[0]
+    trees = defaultdict(dict)
+    for r in trial_tree_rules(spark, sf_dir).collect():  # 21 trees of 15 nodes at most
+        trees[r["model"], r["tree"]][r["node"]] = r
+    rows = [(model, tree, rules_text(nodes, names, {"country": groups})) for (model, tree), nodes in sorted(trees.items())]
+    return spark.createDataFrame(rows, "model string, tree int, rules string")
+
+
+def _two_digits(c: str) -> Column:
+    """The number cut to its first two digits, so that large values share a cell."""
+    unit = F.pow(F.lit(10.0), F.floor(F.log10(c)) - 1)
+    return F.when(F.col(c) < 100, F.col(c).cast("double")).otherwise(F.floor(F.col(c) / unit) * unit).alias(c)
+
+
+def trial_conversion_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How well the conversion tree predicts each month's trials when it has seen only earlier ones.
+
+    All fits learn from one table of counts per month, label and features, large numbers cut to two digits. It grows
+    with the number of different trials, not with that of trials, and the trials themselves are read once.
+    """
+    month = month_start(F.to_date(F.to_utc_timestamp("started_at", F.current_timezone())))
+    kept, _ = prepared_trials(_trials_once(spark, sf_dir).withColumn("month", month), "month")
+    cells = kept.groupBy("month", "label", "country_group", "rebill_period", *map(_two_digits, ["chapter_access_count", "seconds_watched"])).agg(
+        F.count(F.lit(1)).cast("double").alias("weight")).persist()
+
+    def tested(month, seen: int) -> tuple:
+        earlier = cells.filter(F.col("month") < F.lit(month))
+        encoder = feature_pipeline("keep").fit(earlier)
+        model = tree_estimator(max_depth=3, seed=SPLIT_SEED).setWeightCol("weight").fit(encoder.transform(earlier))
+        scored = model.transform(encoder.transform(cells.filter(F.col("month") == F.lit(month))))
+        right = F.sum(F.when(F.col("prediction") == F.col("label"), F.col("weight")).otherwise(0.0))
+        r = scored.agg(F.sum("weight").alias("n"), right.alias("right"), F.sum(F.col("label") * F.col("weight")).alias("paid")).first()
+        return month, seen, int(r["n"]), r["right"] / r["n"], max(r["paid"], r["n"] - r["paid"]) / r["n"]
+
+    try:
+        sizes = sorted(cells.groupBy("month").agg(F.sum("weight").cast("bigint")).collect())
+        upto = list(accumulate(n for _, n in sizes))
+        with ThreadPoolExecutor(4) as pool:
+            rows = list(pool.map(tested, [m for m, _ in sizes[1:]], upto[:-1]))
+    finally:
+        cells.unpersist()
+    return spark.createDataFrame(rows, "month date, training_trials bigint, trials bigint, accuracy double, majority_share double")
+
+
+def trial_sql_preparation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The trials prepared in SQL: country replaced by its group, through the rule registered as countryGrouping."""
+    rule, t = register_grouping(spark, "countryGrouping"), _trials(spark, sf_dir)
+    columns = ", ".join(f"{rule}(country) AS country" if c == "country" else c for c in t.columns)
+    return spark.sql(f"SELECT {columns}, CASE WHEN payments_made >= 1 THEN 1 ELSE 0 END AS label FROM {{trials}}", trials=t)
+
+
+TRIAL_SQL_PREPARATION_SQL = f"""
+SELECT * REPLACE ({_DUCK_GROUP} AS country), CASE WHEN payments_made >= 1 THEN 1 ELSE 0 END AS label FROM free_trials
+"""
+
+
+def decoded_countries(encoded: DataFrame, legend: DataFrame) -> DataFrame:
+    """``encoded`` (trial_id, countryIndex) with the group that ``legend`` (countryIndex, value) gives the index."""
+    return encoded.join(legend.select("countryIndex", "value"), "countryIndex").select("trial_id", "countryIndex", "value")

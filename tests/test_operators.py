@@ -51,13 +51,6 @@ def test_describe(spark):
     assert got["b"]["min"] == 2.0 and got["b"]["max"] == 4.0
 
 
-def test_exact_median_even_count(spark):
-    df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("a", 10.0), ("a", 20.0), ("b", 3.0)],
-                               "g string, v double")
-    got = {r.g: r.median for r in stats.exact_median_by(df, ["g"], "v").collect()}
-    assert got == {"a": 6.0, "b": 3.0}
-
-
 def test_frequency_dictionary_ties_in_text_order(spark):
     df = spark.createDataFrame([(1,), (1,), (2,), (10,), (3,)], "v int")
     got = sorted((r["index"], r["value"]) for r in features.frequency_dictionary(df, ["v"]).collect())

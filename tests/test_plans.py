@@ -5,9 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from duck import duck_rows, rows_key, same_rows
-from tabml.plans import audits, gym, houses, streams, subscribers, trials, valuation
+from tabml.plans import audits, gym, houses, retention, streams, subscribers, trials, valuation
 
-MODULES = [gym, houses, subscribers, trials, audits, streams, valuation]
+MODULES = [gym, houses, subscribers, trials, audits, streams, valuation, retention]
 PAIRS = [(m, name[:-4].lower()) for m in MODULES for name in dir(m)
          if name.endswith("_SQL") and not name.startswith("_")
          and hasattr(m, name[:-4].lower())]
