@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tabml.session import shared_folder
 
-BLOCK_ROWS = 50_000
+BLOCK_ROWS = 10_000
 
 _FOUND = "array<struct<gap: double, day: string, id: long, price: double>>"
 _FOUND_TYPE = pa.list_(pa.struct([("gap", pa.float64()), ("day", pa.string()), ("id", pa.int64()), ("price", pa.float64())]))

@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 
 from tabml.session import shared_folder
 
-BUCKETS = 64
+#: Enough for small tables; let a bucket hold some hundred megabytes.
+BUCKETS = 16
 
 STATE_SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabml.operators.prepare import row_split
+from tabml.functions.columns import row_unit
 
 
 def param_grid(regs, l1_ratios):
@@ -73,9 +73,10 @@ def tune(make_estimator, grid, train: DataFrame, score=r2_score, seed: int = 7,
 
     Scores that are NaN or missing never win.
     """
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    inner = row_unit(split_cols or train.columns, seed) < train_share
+    train = train.withColumn("_inner", inner).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        inner_train, inner_valid = row_split(train, split_cols, seed, train_share)
+        inner_train, inner_valid = train.filter("_inner"), train.filter("not _inner")
 
         def run(point):
             model = make_estimator(*point).fit(inner_train)
