@@ -73,10 +73,11 @@ def tune(make_estimator, grid, train: DataFrame, score=r2_score, seed: int = 7,
 
     Scores that are NaN or missing never win.
     """
-    inner = row_unit(split_cols or train.columns, seed) < train_share
-    train = train.withColumn("_inner", inner).persist(StorageLevel.MEMORY_AND_DISK)
+    # sorted by side, so that reading one side skips the stored batches of the other
+    held_back = (row_unit(split_cols or train.columns, seed) >= train_share).cast("int")
+    train = train.withColumn("_held_back", held_back).sortWithinPartitions("_held_back").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        inner_train, inner_valid = train.filter("_inner"), train.filter("not _inner")
+        inner_train, inner_valid = train.filter("_held_back = 0"), train.filter("_held_back = 1")
 
         def run(point):
             model = make_estimator(*point).fit(inner_train)
