@@ -18,26 +18,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabml.llm.common import checkpointed
-from tabml.llm.vector_search import fitted, matrix, usable_vectors
+from tabml.llm.vector_search import BLOCK_ROWS, LEAST_BLOCKS, LEAST_ROWS, QUERIES, fitted, highest, matrix, usable_vectors
 
 SCALE = 256
-#: Rows of a block, which one task holds and indexes.
-BLOCK_ROWS = 1 << 16
-#: Smaller inputs are cut into up to so many blocks, of so many rows at least.
-LEAST_BLOCKS, LEAST_ROWS = 24, 1 << 11
 #: The first buckets are small: they soon show which scores are worth looking for.
 FIRST_BUCKET, BUCKET = 64, 1 << 12
 #: A bucket ends where lengths fall below this share of its longest.
 ALIKE = 0.8
 FOCUS, FEW = 3, 0.1
-QUERIES = 512
-
-
-def highest(group: np.ndarray, scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """Positions of the k highest scores of each group, ties to the smaller id; sorted by group."""
-    order = np.lexsort((ids, -scores, group))
-    own = group[order]
-    return order[np.arange(len(own)) - np.searchsorted(own, own) < k]
 
 
 class LengthBucket:
@@ -189,12 +177,12 @@ def _blocks(rows: Column) -> Column:
 
 
 def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, negatives: int = 3,
-                        lowest: int = 50, highest: int = 95) -> DataFrame:
+                        lowest: int = 50, most: int = 95) -> DataFrame:
     """(anchor_id, positive_id, rank, negative_id, positive_score, negative_score).
 
     `vectors` has vec_id, embedding and label. Components x count as floor(256 x), and scores are inner products, exact below
     2^53; higher ones come first, ties by smaller vec_id. An anchor's positives are its first other rows of the same label. For each
-    of them come the first rows of other labels that score from `lowest` to `highest` percent of its score. Rows without
+    of them come the first rows of other labels that score from `lowest` to `most` percent of its score. Rows without
     label, or whose vector is null or has null or non-finite components, take no part. Vectors of different lengths
     compare as if filled up with zeros. A repeated row is a row of its own: it finds its copies, and a repeated anchor
     is answered each time. Other columns are not read.
@@ -217,7 +205,7 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int =
     known = checkpointed(anchors.join(pairs, "row"))
     blocks = rows.agg(_blocks(F.count("*"))).first()[0]
     low = F.transform("positives", lambda p: F.ceil(p["score"] * lowest / 100).cast("double"))
-    high = F.transform("positives", lambda p: F.floor(p["score"] * highest / 100).cast("double"))
+    high = F.transform("positives", lambda p: F.floor(p["score"] * most / 100).cast("double"))
     found = _search(
         rows.withColumn("blocks", F.lit(blocks)).select(at, F.col("label").alias("tag"), "vec_id", "embedding"),
         everywhere(known.select(F.lit(blocks).alias("blocks"), F.col("label").alias("tag"), "row", "embedding", low.alias("low"), high.alias("high"))),

@@ -2,9 +2,9 @@
 
 Vectors lie in pages. A page has a routing vector, a covering radius, and for each entry its
 distance to that routing vector. With a query q, no vector x within distance r of p can score
-more than q.p + |q| r. The search opens pages in the order of that bound, and stops when
-the best open page can't reach the k-th score found. The stored distances give such a bound for
-each entry of a page before its own product is computed, and most entries go no further.
+more than q.p + |q| r. Pages are opened in the order of that bound, each for all queries
+whose k-th score it could still raise. The stored distances give such a bound for each entry of a page
+too, and only entries that some query needs have their products computed, in one matrix product for the page.
 """
 
 from __future__ import annotations
@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.llm.common import read
-from tabml.llm.vector_search import best, search_all
+from tabml.llm.vector_search import fitted, highest, search_all
 
-PAGE, FANOUT = 64, 16
+PAGE, FANOUT = 256, 16
 SCALE = 1024
 
 
@@ -64,37 +64,46 @@ class MetricTree:
         page.radii = np.array([p.radius for p in page.pages])
         return page
 
-    def search(self, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        q = np.floor(query * SCALE)
-        width = min(len(q), self.rows.shape[1])
-        length = float(np.sqrt((q**2).sum()))
-        q = np.pad(q[:width], (0, self.rows.shape[1] - width))
-        exact = self.largest * np.abs(q).max(initial=0) * max(width, 1) < 2**53
-        slack = 1e-9 * (1 + length * float(np.sqrt(self.rows.shape[1] + 1)) * (self.largest + 1))
-        places, scores, least = np.zeros(0, np.int64), np.zeros(0, np.float64 if exact else np.int64), -np.inf
-        first = float(q @ self.top.centre)
-        heap, made = [(-(first + length * self.top.radius), 0, first, self.top)], 0
-        while heap and -heap[0][0] + slack >= least:
-            _, _, at_centre, page = heapq.heappop(heap)
+    def search(self, queries: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        q = fitted(np.floor(queries * SCALE), self.rows.shape[1])
+        lengths = np.sqrt((q**2).sum(axis=1))
+        whole = self.largest * np.abs(q).max(initial=0) * max(q.shape[1], 1) >= 2**53
+        slack = 1e-9 * (1 + lengths * float(np.sqrt(q.shape[1] + 1)) * (self.largest + 1))
+        query, place = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        score, least = np.zeros(0, np.int64 if whole else np.float64), np.full(len(q), -np.inf)
+        first = q @ self.top.centre
+        heap, made = [(0.0, 0, self.top, np.arange(len(q)), first, first + lengths * self.top.radius)], 0
+        while heap:
+            _, _, page, asking, at_centre, bound = heapq.heappop(heap)
+            open_ = bound + slack[asking] >= least[asking]
+            asking, at_centre = asking[open_], at_centre[open_]
+            if not len(asking):
+                continue
+            reach = at_centre[:, None] + lengths[asking, None] * (page.apart + (page.radii if page.pages else 0)) + slack[asking, None]
+            needed = np.flatnonzero((reach >= least[asking, None]).any(axis=0))
             if page.pages:
-                open_ = np.flatnonzero(at_centre + length * (page.apart + page.radii) + slack >= least)
-                products = page.rows[open_] @ q
-                for i, product, bound in zip(open_.tolist(), products.tolist(), (products + length * page.radii[open_]).tolist()):
-                    if bound + slack >= least:
+                products = q[asking] @ page.rows[needed].T
+                bounds = products + lengths[asking, None] * page.radii[needed]
+                for i, entry in enumerate(needed.tolist()):
+                    some = np.flatnonzero(bounds[:, i] + slack[asking] >= least[asking])
+                    if len(some):
                         made += 1
-                        heapq.heappush(heap, (-bound, made, product, page.pages[i]))
+                        heapq.heappush(heap, (-bounds[some, i].max(), made, page.pages[entry], asking[some], products[some, i], bounds[some, i]))
                 continue
-            open_ = np.flatnonzero((at_centre + length * page.apart + slack >= least) & (page.places != own))
-            if not len(open_):
+            rows = page.rows[needed]
+            products = q[asking].astype(np.int64) @ rows.astype(np.int64).T if whole else q[asking] @ rows.T
+            a, b = np.nonzero(products >= least[asking, None])
+            others = page.places[needed[b]] != own[asking[a]]
+            a, b = a[others], b[others]
+            if not len(a):
                 continue
-            rows = page.rows[open_]
-            found = rows @ q if exact else (rows.astype(np.int64) * q.astype(np.int64)).sum(axis=1)
-            places, scores = np.concatenate([places, page.places[open_]]), np.concatenate([scores, found])
-            chosen = best(places, scores, self.ids, k)
-            places, scores = places[chosen], scores[chosen]
-            if len(scores) == k:
-                least = float(scores[-1])
-        return places, scores.astype(np.int64)
+            query, place = np.concatenate([query, asking[a]]), np.concatenate([place, page.places[needed[b]]])
+            score = np.concatenate([score, products[a, b]])
+            best = highest(query, score, self.ids[place], k)
+            query, place, score = query[best], place[best], score[best]
+            full = np.flatnonzero(np.arange(len(query)) - np.searchsorted(query, query) == k - 1)
+            least[query[full]] = score[full]
+        return query, place, score.astype(np.int64)
 
 
 def highest_products(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,12 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabml.llm.common import read
-from tabml.llm.vector_search import best, search_all
+from tabml.llm.vector_search import fitted, highest, search_all
 
 TREES, LEAF = 24, 32
-#: Candidates that all trees together bring up for each query, repeats counted: so many for each
-#: vector of a block, and so many besides.
-SHARE, LEAST = 0.6, 700
+#: Rows of a block at least; a query brings up a smaller share of a larger block.
+LEAST_ROWS = 1 << 13
+
+
+def budget(rows: int) -> int:
+    """Candidates that all trees of a block together bring up for each query, repeats counted.
+
+    Set so that blocks of 2,000 to 51,000 unrelated vectors of 64 components have a recall of 0.94 and more.
+    """
+    return int(34 * rows**0.57)
 
 
 class ProjectionForest:
@@ -36,7 +43,7 @@ class ProjectionForest:
         self.trees = [self._split(np.arange(len(ids))) for _ in range(TREES)]
         self.planes = np.array(self.normals).reshape(len(self.normals), vectors.shape[1])
         self.shifts = np.array(self.offsets)
-        self.enough = LEAST + int(SHARE * len(ids))
+        self.enough = budget(len(ids))
 
     def _split(self, places: np.ndarray) -> tuple | np.ndarray:
         """A leaf's places, or (plane, far side, near side)."""
@@ -57,11 +64,28 @@ class ProjectionForest:
         self.offsets.append(middle)
         return plane, self._split(places[~over]), self._split(places[over])
 
-    def search(self, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        width = min(len(query), self.rows.shape[1])
-        query_length = np.sqrt((query**2).sum())
-        q = np.pad(query[:width], (0, self.rows.shape[1] - width))
-        margins = (self.planes @ (q / query_length) - self.shifts).tolist()
+    def search(self, queries: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        lengths = np.sqrt((queries**2).sum(axis=1))
+        q = fitted(queries, self.rows.shape[1])
+        margins = (q / lengths[:, None]) @ self.planes.T - self.shifts
+        found = []
+        for i, margin in enumerate(margins):
+            looked = np.zeros(len(self.ids), bool)
+            looked[self._candidates(margin.tolist())] = True
+            if own[i] >= 0:
+                looked[own[i]] = False
+            places = np.flatnonzero(looked)
+            cosines = (self.rows[places] * q[i]).sum(axis=1) / (self.lengths[places] * lengths[i])
+            if len(places) > k:
+                near = np.flatnonzero(cosines >= np.partition(cosines, len(cosines) - k)[len(cosines) - k])
+                places, cosines = places[near], cosines[near]
+            found.append((np.full(len(places), i), places, cosines))
+        query, place, score = (np.concatenate(parts) for parts in zip(*found))
+        best = highest(query, score, self.ids[place], k)
+        return query[best], place[best], score[best]
+
+    def _candidates(self, margins: list[float]) -> np.ndarray:
+        """Places in the leaves that the query reaches by missing planes least, in all trees together."""
         heap, made, leaves, seen = [(0.0, i, tree) for i, tree in enumerate(self.trees)], len(self.trees), [], 0
         while heap and seen < self.enough:
             missed, _, node = heapq.heappop(heap)
@@ -73,16 +97,9 @@ class ProjectionForest:
                 node = over if margin > 0 else under
             leaves.append(node)
             seen += len(node)
-        looked = np.zeros(len(self.ids), bool)
-        looked[np.concatenate(leaves)] = True
-        if own >= 0:
-            looked[own] = False
-        places = np.flatnonzero(looked)
-        cosines = (self.rows[places] * q).sum(axis=1) / (self.lengths[places] * query_length)
-        chosen = best(places, cosines, self.ids, k)
-        return places[chosen], cosines[chosen]
+        return np.concatenate(leaves)
 
 
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors found, by cosine, for every fiftieth vector."""
-    return search_all(read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, ProjectionForest, 5, "double", nonzero=True)
+    return search_all(read(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, ProjectionForest, 5, "double", nonzero=True, least_rows=LEAST_ROWS)

@@ -19,13 +19,15 @@ from pyspark.sql import functions as F
 from tabml.llm.common import checkpointed
 
 BLOCK_ROWS = 1 << 16
-#: Smaller inputs are cut as fine as this, to occupy all tasks.
-LEAST_ROWS = 1 << 10
+#: Smaller inputs are cut into up to so many blocks, of so many rows at least.
+LEAST_BLOCKS, LEAST_ROWS = 24, 1 << 11
+#: Queries searched for together.
+QUERIES = 512
 
 
 class Index(Protocol):
-    def search(self, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Places and scores of up to k best vectors, leaving out place `own`."""
+    def search(self, queries: np.ndarray, own: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(query, place, score) of up to k best vectors for each query, leaving out the place it has itself (-1: none)."""
 
 
 def matrix(column: pa.Array) -> np.ndarray:
@@ -46,14 +48,11 @@ def fitted(rows: np.ndarray, width: int) -> np.ndarray:
     return np.pad(rows, ((0, 0), (0, max(0, width - rows.shape[1]))))[:, :width]
 
 
-def best(places: np.ndarray, scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
-    """Positions of the k highest scores, ties to the smaller id."""
-    if len(scores) > k:
-        least = np.partition(scores, len(scores) - k)[len(scores) - k]
-        chosen = np.flatnonzero(scores >= least)
-    else:
-        chosen = np.arange(len(scores))
-    return chosen[np.lexsort((ids[places[chosen]], -scores[chosen]))][:k]
+def highest(group: np.ndarray, scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """Positions of the k highest scores of each group, ties to the smaller id; sorted by group."""
+    order = np.lexsort((ids, -scores, group))
+    own = group[order]
+    return order[np.arange(len(own)) - np.searchsorted(own, own) < k]
 
 
 def usable_vectors(vectors: DataFrame, *others: str) -> DataFrame:
@@ -63,7 +62,7 @@ def usable_vectors(vectors: DataFrame, *others: str) -> DataFrame:
 
 
 def search_all(vectors: DataFrame, is_query: Column, index: type, k: int, score: str,
-               nonzero: bool = False) -> DataFrame:
+               nonzero: bool = False, least_rows: int = LEAST_ROWS) -> DataFrame:
     """(query_id, rank, vec_id, score) with the k best of all other rows for each query row.
 
     `vectors` has vec_id and embedding. `index(ids, rows)` indexes a block. Vectors that are
@@ -76,11 +75,11 @@ def search_all(vectors: DataFrame, is_query: Column, index: type, k: int, score:
     if nonzero:
         usable = usable.filter(F.exists("embedding", lambda x: x != 0))
     usable = checkpointed(usable.withColumn("row", F.monotonically_increasing_id()))
-    n, parts = usable.count(), int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    blocks = max(-(-n // BLOCK_ROWS), min(parts, -(-n // LEAST_ROWS)), 1)
+    n = usable.count()
+    blocks = max(-(-n // BLOCK_ROWS), min(LEAST_BLOCKS, -(-n // least_rows)), 1)
     dealt = usable.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int")).withColumn("query", F.lit(False))
     asked = usable.filter(is_query).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).withColumn("query", F.lit(True))
-    together = (dealt.unionByName(asked).repartition(blocks, "block").sortWithinPartitions("block", "query"))
+    together = dealt.unionByName(asked).repartitionById(blocks, "block").sortWithinPartitions("block", "query")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, waiting, found = None, [], None
@@ -104,15 +103,12 @@ def search_all(vectors: DataFrame, is_query: Column, index: type, k: int, score:
                     found, waiting = index(ids, np.concatenate([fitted(r, width) for r in rows])) if rows else None, []
                 if found is None:
                     continue
-                out = []
-                queries = matrix(part["embedding"])
-                for row, query_id, whole in zip(part["row"].to_pylist(), part["vec_id"].to_pylist(), queries, strict=True):
-                    at, scores = found.search(whole, places.get(row, -1), k)
-                    out.append((np.full(len(at), row), np.full(len(at), query_id), ids[at], scores))
-                columns = [np.concatenate(c) for c in zip(*out)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.int64() if score == "long" else pa.float64()))],
-                    names=["row", "query_id", "vec_id", "score"])
+                for start in range(0, len(part), QUERIES):
+                    some = part.slice(start, QUERIES)
+                    asking, asking_ids = some["row"].to_numpy(), some["vec_id"].to_numpy(zero_copy_only=False)
+                    itself = np.array([places.get(row, -1) for row in asking.tolist()])
+                    query, at, scores = found.search(matrix(some["embedding"]), itself, k)
+                    yield pa.RecordBatch.from_pydict({"row": asking[query], "query_id": asking_ids[query], "vec_id": ids[at], "score": scores})
 
     near = together.mapInArrow(run, f"row long, query_id long, vec_id long, score {score}")
     order = Window.partitionBy("row").orderBy(F.desc("score"), "vec_id")
