@@ -3,8 +3,11 @@
 The documents of each source queue in a shuffled order. A document's virtual finish time
 is the source's words up to and including it, divided by the source's target; a source
 whose target exceeds its size queues again, up to `repeats` times. The mix takes documents
-by finish time until the total budget is reached, so at any moment each source has been served
-in proportion to its target.
+by finish time until the total budget is reached. As the targets add up to the budget, that is at time 1;
+at any moment before, each source has been served in proportion to its target.
+
+A long document can stand across time 1 and leave its source far from its target. It is passed over,
+and later documents of the source that still fit are taken instead.
 
 Running sums never gather a source in one task. The shuffled order is cut into about
 sqrt(N) ranges, and a document's sum is that of the ranges before it plus a sum within its own.
@@ -45,60 +48,89 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats
             .drop("weight", "most", "level"))
 
 
+def _last_turns(queued: DataFrame) -> DataFrame:
+    """(_name, _null, _upto, _besides): which documents each source's last turn takes.
+
+    `queued` has each document's place `_served`, its source's size, and `_rest`, the words that the last turn may take.
+    It takes all documents up to place `_upto`, and those at the places `_besides`. A long document across the end is
+    passed over if the others suffice; if they don't, it is taken first. The room left is then filled in the
+    order of the queue from the next words of the source: fifty times as many as there is room for, and a million at
+    least. One task gets no more of a source than that. Sources that come out even have no row.
+    """
+    keys = ["_name", "_null"]
+
+    def across(rows: DataFrame, end: str) -> DataFrame:
+        found = rows.filter(F.col("_served") > F.col(end)).groupBy(*keys, end, "source_size").agg(F.min(F.struct("_served", "size")).alias("_doc"))
+        return found.select(*keys, end, "source_size", "_doc.*")
+
+    needed = (F.col("size") <= F.col("_rest")) & (F.col("source_size") - F.col("size") < F.col("_rest"))
+    ends = across(queued, "_rest").select(*keys, (F.col("_rest") - F.when(needed, F.col("size")).otherwise(0)).alias("_upto"),
+                                          F.when(needed, F.array("_served")).otherwise(F.array().cast("array<long>")).alias("_first"))
+    others = queued.join(ends, keys).filter(~F.array_contains("_first", F.col("_served")))
+    room = across(others, "_upto").select(*keys, F.col("_served").alias("_across"), (F.col("_upto") - F.col("_served") + F.col("size")).alias("_room"))
+    near = F.col("_served") - F.col("_across") <= F.greatest(50 * F.col("_room"), F.lit(1_000_000))
+    later = others.join(room, keys).filter((F.col("_served") > F.col("_across")) & near & (F.col("size") <= F.col("_room")))
+
+    def take(state: Column, doc: Column) -> Column:
+        taken = F.struct((state["room"] - doc["size"]).alias("room"), F.concat(state["places"], F.array(doc["_served"])).alias("places"))
+        return F.when(doc["size"] <= state["room"], taken).otherwise(state)
+
+    start = F.struct(F.col("_room").alias("room"), F.array().cast("array<long>").alias("places"))
+    in_turn = later.groupBy(*keys, "_room").agg(F.sort_array(F.collect_list(F.struct("_served", "size"))).alias("_docs"))
+    fill = in_turn.select(*keys, F.aggregate("_docs", start, take)["places"].alias("_fill"))
+    return ends.join(fill, keys, "left").select(*keys, "_upto", F.concat("_first", F.coalesce("_fill", F.array().cast("array<long>"))).alias("_besides"))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: int = REPEATS, seed: int = 1) -> DataFrame:
-    """`docs` (source, size, order_key, ...) with source_size, target and `copies`, the times a row is taken.
+    """`docs` (source, size, order_key, ...) with source_size, target, `copies`, the times a row is taken, and `finish`, their finish times.
 
     `order_key` must tell different documents apart; it fixes the shuffled order, so that reruns
     agree. Null sources are a source of their own. Rows of size zero are never taken. Equal rows
-    queue one after another. Columns named source_size, target or copies are replaced.
+    queue one after another. Columns named source_size, target, copies or finish are replaced.
     """
-    docs = docs.drop("source_size", "target", "copies")
+    docs = docs.drop("source_size", "target", "copies", "finish")
     light = checkpointed(docs.select("source", "size", "order_key"))
     name = {"_name": F.coalesce("source", F.lit("")), "_null": F.col("source").isNull()}
     sizes = light.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
-    targets = checkpointed(source_targets(sizes, weights, repeats).withColumns(name))
-    budget, n = targets.agg(F.coalesce(F.sum("source_size"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0))).first()
-    ranges = max(1, int(n ** 0.5))
+    words = F.round("target").cast("long")
+    targets = checkpointed(source_targets(sizes, weights, repeats).withColumns(name).withColumns({
+        "_turns": F.coalesce(F.try_divide(words, "source_size"), F.lit(0.0)).cast("int"),
+        "_rest": F.coalesce(F.try_mod(words, "source_size"), F.lit(0))}))
+    ranges = max(1, int((targets.agg(F.sum("n")).first()[0] or 0) ** 0.5))
     shuffled = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "order_key"), 11) / F.lit(float(1 << 53))
 
-    def queue(rows: DataFrame) -> DataFrame:
-        """Adds the source's size and target, and `_served`: its words up to and including the row."""
+    def queue(rows: DataFrame, sources: DataFrame) -> DataFrame:
+        """Adds the columns of `sources`, and `_served`: the source's words up to and including the row."""
         keys = ["_name", "_null", "_range"]
         rows = rows.withColumns(name).withColumn("_at", shuffled).withColumn("_range", F.floor(F.col("_at") * ranges))
         sums = rows.groupBy(*keys).agg(F.sum("size").alias("_sum"))
         earlier = Window.partitionBy("_name", "_null").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-        sums = (sums.withColumn("_before", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)))
-                .join(targets.select("_name", "_null", "source_size", "target"), ["_name", "_null"]).drop("_sum"))
+        sums = sums.withColumn("_before", F.coalesce(F.sum("_sum").over(earlier), F.lit(0))).join(sources, ["_name", "_null"])
+        if "_besides" in sources.columns:
+            within = F.filter("_besides", lambda place: (place > F.col("_before")) & (place <= F.col("_before") + F.col("_sum")))
+            sums = sums.withColumn("_besides", within)
         own = Window.partitionBy(*keys).orderBy("_at", "order_key", "size").rowsBetween(Window.unboundedPreceding, 0)
-        return (rows.withColumn("_own", F.sum("size").over(own)).join(sums, keys)
-                .withColumn("_served", F.col("_before") + F.col("_own")).drop(*keys, "_at", "_before", "_own"))
-
-    def finish(turn: Column) -> Column:
-        return (F.col("_served") + turn * F.col("source_size")) / F.col("target")
+        return (rows.withColumn("_own", F.sum("size").over(own)).join(sums.drop("_sum"), keys)
+                .withColumn("_served", F.col("_before") + F.col("_own")).drop("_range", "_at", "_before", "_own"))
 
+    queued = checkpointed(queue(light.filter("size > 0"), targets.select("_name", "_null", "_rest", "source_size")))
+    planned = checkpointed(targets.drop("source", "n").join(_last_turns(queued), ["_name", "_null"], "left")
+                           .withColumn("_rest", F.coalesce("_upto", "_rest")).drop("_upto"))
+    again = (F.col("_served") <= F.col("_rest")) | F.coalesce(F.array_contains("_besides", F.col("_served")), F.lit(False))
     turns = F.sequence(F.lit(0), F.lit(repeats - 1))
-    times = checkpointed(queue(light).filter("size > 0 and target > 0").select("size", F.explode(F.transform(turns, finish)).alias("time"))
-                         .withColumn("part", F.floor(F.col("time") * ranges)))
-    parts = times.groupBy("part").agg(F.sum("size").alias("sum"))
-    reached = F.sum("sum").over(Window.orderBy("part"))
-    over = parts.withColumn("reached", reached).filter(F.col("reached") > budget).orderBy("part").first()
-    if over is None:
-        last = float("inf")
-    else:  # the mix ends within this range of times
-        room = budget - (over["reached"] - over["sum"])
-        served = times.filter(F.col("part") == over["part"]).withColumn("run", F.sum("size").over(Window.orderBy("time")))
-        last = served.filter(F.col("run") <= room).agg(F.max("time")).first()[0]
-        if last is None:
-            last = times.filter(F.col("part") < over["part"]).agg(F.coalesce(F.max("time"), F.lit(-1.0))).first()[0]
-    taken = F.size(F.filter(turns, lambda turn: finish(turn) <= F.lit(last)))
-    return queue(docs).withColumn("copies", F.when((F.col("size") > 0) & (F.col("target") > 0), taken).otherwise(0)).drop("_served")
+    finish = F.transform(F.slice(turns, 1, F.col("copies")), lambda turn: F.least((F.col("_served") + turn * F.col("source_size")) / F.col("target"), F.lit(1.0)))
+    return (queue(docs, planned).withColumn("copies", F.when(F.col("size") > 0, F.col("_turns") + again.cast("int")).otherwise(0))
+            .withColumn("finish", finish).drop("_name", "_null", "_turns", "_rest", "_besides", "_served"))
 
 
 def repeat_by_weight(docs: DataFrame) -> DataFrame:
-    """`docs` (doc_id, text, source, ...) with each row as many times as the mix takes it."""
-    mixed = mix_sources(with_words(docs.withColumnRenamed("size", "_size") if "size" in docs.columns else docs)).filter("copies > 0")
-    repeated = mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select(*(F.col("_size" if c == "size" else c).alias(c) for c in docs.columns))
+    """`docs` (doc_id, text, source, ...) with each row as many times as the mix takes it.
+
+    Rows come in the order of their finish times, so that any beginning of the mix is mixed alike.
+    """
+    whole = with_words(docs.select("doc_id", "text", "source", F.struct("*").alias("_row"))).drop("doc_id", "text")
+    mixed = mix_sources(whole).select("_row", "order_key", F.explode("finish").alias("finish"))
+    return mixed.repartitionByRange("finish", "order_key").sortWithinPartitions("finish", "order_key").select("_row.*")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

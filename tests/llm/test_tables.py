@@ -140,6 +140,21 @@ def test_mix_comes_near_its_targets(spark, odd_documents, no_documents):
     assert mixing.repeat_by_weight(no_documents).count() == 0
 
 
+def test_a_long_document_does_not_keep_its_source_from_its_target(spark):
+    rows = [(i, "w " * (5000 if i == 0 else 100 + i % 90), "a" if i < 60 else "b") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for seed in range(4):
+        mixed = mixing.mix_sources(mixing.with_words(docs), weights=(1, 4), seed=seed)
+        found = mixed.groupBy("source").agg(F.first("target").alias("t"), F.sum(F.col("copies") * F.col("size")).alias("n")).collect()
+        assert all(r.t - 100 < r.n <= r.t + 1 for r in found), found
+
+
+def test_mixing_keeps_columns_named_like_its_own(spark):
+    docs = spark.createDataFrame([(i, "some words", "a", "keep me", i, i, i, i) for i in range(5)],
+                                 "doc_id long, text string, source string, target string, copies int, size int, order_key int, finish int")
+    assert sorted(mixing.repeat_by_weight(docs).collect()) == sorted(docs.collect())
+
+
 def _vectors(spark, rows):
     return spark.createDataFrame(rows, "vec_id long, embedding array<float>")
 
