@@ -22,6 +22,8 @@ from tabml.llm.common import checkpointed, read
 
 WEIGHTS = (5, 2, 1)
 REPEATS = 3
+#: Most sources whose figures, some 100 bytes each, are sent to all tasks.
+MOST_BROADCAST = 50_000
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -48,7 +50,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats
             .drop("weight", "most", "level"))
 
 
-def _last_turns(queued: DataFrame) -> DataFrame:
+def _last_turns(queued: DataFrame, sources: int) -> DataFrame:
     """(_name, _null, _upto, _besides): which documents each source's last turn takes.
 
     `queued` has each document's place `_served`, its source's size, and `_rest`, the words that the last turn may take.
@@ -59,6 +61,10 @@ def _last_turns(queued: DataFrame) -> DataFrame:
     """
     keys = ["_name", "_null"]
 
+    def per_source(rows: DataFrame) -> DataFrame:
+        """Sent to all tasks while that is small, so that a large source is not gathered in one."""
+        return F.broadcast(rows) if sources <= MOST_BROADCAST else rows
+
     def across(rows: DataFrame, end: str) -> DataFrame:
         found = rows.filter(F.col("_served") > F.col(end)).groupBy(*keys, end, "source_size").agg(F.min(F.struct("_served", "size")).alias("_doc"))
         return found.select(*keys, end, "source_size", "_doc.*")
@@ -66,10 +72,10 @@ def _last_turns(queued: DataFrame) -> DataFrame:
     needed = (F.col("size") <= F.col("_rest")) & (F.col("source_size") - F.col("size") < F.col("_rest"))
     ends = across(queued, "_rest").select(*keys, (F.col("_rest") - F.when(needed, F.col("size")).otherwise(0)).alias("_upto"),
                                           F.when(needed, F.array("_served")).otherwise(F.array().cast("array<long>")).alias("_first"))
-    others = queued.join(ends, keys).filter(~F.array_contains("_first", F.col("_served")))
+    others = queued.join(per_source(ends), keys).filter(~F.array_contains("_first", F.col("_served")))
     room = across(others, "_upto").select(*keys, F.col("_served").alias("_across"), (F.col("_upto") - F.col("_served") + F.col("size")).alias("_room"))
     near = F.col("_served") - F.col("_across") <= F.greatest(50 * F.col("_room"), F.lit(1_000_000))
-    later = others.join(room, keys).filter((F.col("_served") > F.col("_across")) & near & (F.col("size") <= F.col("_room")))
+    later = others.join(per_source(room), keys).filter((F.col("_served") > F.col("_across")) & near & (F.col("size") <= F.col("_room")))
 
     def take(state: Column, doc: Column) -> Column:
         taken = F.struct((state["room"] - doc["size"]).alias("room"), F.concat(state["places"], F.array(doc["_served"])).alias("places"))
@@ -96,7 +102,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: in
     targets = checkpointed(source_targets(sizes, weights, repeats).withColumns(name).withColumns({
         "_turns": F.coalesce(F.try_divide(words, "source_size"), F.lit(0.0)).cast("int"),
         "_rest": F.coalesce(F.try_mod(words, "source_size"), F.lit(0))}))
-    ranges = max(1, int((targets.agg(F.sum("n")).first()[0] or 0) ** 0.5))
+    rows, sources = targets.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    ranges = max(1, int(rows**0.5))
     shuffled = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "order_key"), 11) / F.lit(float(1 << 53))
 
     def queue(rows: DataFrame, sources: DataFrame) -> DataFrame:
@@ -114,7 +121,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, repeats: in
                 .withColumn("_served", F.col("_before") + F.col("_own")).drop("_range", "_at", "_before", "_own"))
 
     queued = checkpointed(queue(light.filter("size > 0"), targets.select("_name", "_null", "_rest", "source_size")))
-    planned = checkpointed(targets.drop("source", "n").join(_last_turns(queued), ["_name", "_null"], "left")
+    planned = checkpointed(targets.drop("source", "n").join(_last_turns(queued, sources), ["_name", "_null"], "left")
                            .withColumn("_rest", F.coalesce("_upto", "_rest")).drop("_upto"))
     again = (F.col("_served") <= F.col("_rest")) | F.coalesce(F.array_contains("_besides", F.col("_served")), F.lit(False))
     turns = F.sequence(F.lit(0), F.lit(repeats - 1))
