@@ -8,6 +8,8 @@ month, and current-state tables per subscriber.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -284,18 +286,20 @@ def views_elastic_net_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Elastic-net weights of the four numeric features at every grid point.
 
     The prepared rows are persisted once; each of the 18 fits is one pass that
-    gathers the normal-equation statistics.
+    gathers the normal-equation statistics. Six of them run at a time.
     """
     used, _ = prepared_rows(_views(spark, sf_dir), require=["age"])
     data = VectorAssembler(inputCols=NUMERIC, outputCol="features").transform(
         spread(used)).select("label", "features").persist()
+
+    def weights(point):
+        model = linear_estimator(*point).fit(data)
+        coefs = [float(x) for x in model.coefficients.toArray()] + [float(model.intercept)]
+        return [(*point, name, c) for name, c in zip(NUMERIC + ["intercept"], coefs, strict=True)]
+
     try:
-        tables = []
-        for reg, l1 in param_grid(REGS, L1S):
-            model = linear_estimator(reg, l1).fit(data)
-            coefs = [float(x) for x in model.coefficients.toArray()] + [float(model.intercept)]
-            for name, c in zip(NUMERIC + ["intercept"], coefs):
-                tables.append((reg, l1, name, c))
+        with ThreadPoolExecutor(6) as pool:
+            tables = [row for rows in pool.map(weights, param_grid(REGS, L1S)) for row in rows]
     finally:
         data.unpersist()
     schema = T.StructType([T.StructField("reg", T.DoubleType()),

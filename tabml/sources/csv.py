@@ -9,6 +9,10 @@ loader first reads each file's header line, groups the files by header, reads
 each group with the declared schema laid out in that header's order, and then
 selects the declared columns by name. The groups are few (one per distinct
 header), so the plan stays small however many files there are.
+
+A file whose values hold line breaks can't be cut, as a cut could fall inside a value, so one
+task reads it whole. Large files are searched for such values first, and those without are
+read by several tasks.
 """
 
 from __future__ import annotations
@@ -27,13 +31,16 @@ CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "nullValue": "",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
     "dateFormat": "yyyy-MM-dd",
 }
 
 
+#: Files up to this size are read whole in any case.
+WHOLE_BYTES = 128 << 20
+
+
 class HeaderMismatch(ValueError):
     """A file's header lacks a declared column."""
 
@@ -94,7 +101,22 @@ def read_header(spark: SparkSession, path: str) -> list:
     return [c.strip().strip('"') for c in line.split(",")] if line else []
 
 
-def _read_group(spark, files, header, schema: T.StructType, options) -> DataFrame:
+def must_stay_whole(spark: SparkSession, files: list, whole_bytes: int = WHOLE_BYTES) -> bool:
+    """Whether the files have to be parsed whole: all are small, or a line ends inside a quoted value.
+
+    Quotes come in pairs on every line unless a value, or a faulty line, leaves one open.
+    """
+    def size(file: str) -> int:
+        _, fs, p = _jvm_fs(spark, file)
+        return fs.getFileStatus(p).getLen()
+
+    if all(size(f) <= whole_bytes for f in files):
+        return True
+    odd = F.regexp_count("value", F.lit('"')) % 2 == 1
+    return not spark.read.text(files).filter(odd).isEmpty()
+
+
+def _read_group(spark, files, header, schema: T.StructType, options, whole_bytes) -> DataFrame:
     by_name = {f.name: f for f in schema.fields}
     missing = [f.name for f in schema.fields if f.name not in header]
     if missing:
@@ -103,8 +125,7 @@ def _read_group(spark, files, header, schema: T.StructType, options) -> DataFram
     fields = [T.StructField(c, by_name[c].dataType if c in by_name else T.StringType())
               for c in header]
     fields.append(T.StructField(CORRUPT, T.StringType()))
-    opts = dict(CSV_OPTIONS)
-    opts.update(options or {})
+    opts = {**CSV_OPTIONS, "multiLine": must_stay_whole(spark, files, whole_bytes), **(options or {})}
     opts["emptyValue"] = EMPTY_SENTINEL
     df = (spark.read.options(**opts).option("mode", "PERMISSIVE")
           .option("columnNameOfCorruptRecord", CORRUPT)
@@ -119,7 +140,7 @@ def _read_group(spark, files, header, schema: T.StructType, options) -> DataFram
 
 
 def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType,
-                       options: dict | None = None) -> DataFrame:
+                       options: dict | None = None, whole_bytes: int = WHOLE_BYTES) -> DataFrame:
     """All files under ``path`` parsed with ``schema``, columns bound by header name.
 
     Returns the declared columns plus ``_corrupt_record`` (the raw line of a
@@ -132,7 +153,7 @@ def read_csv_by_header(spark: SparkSession, path: str, schema: T.StructType,
     groups: dict = {}
     for f in files:
         groups.setdefault(tuple(read_header(spark, f)), []).append(f)
-    parts = [_read_group(spark, fs, list(h), schema, options) for h, fs in groups.items()]
+    parts = [_read_group(spark, fs, list(h), schema, options, whole_bytes) for h, fs in groups.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -182,8 +203,7 @@ def type_name(dt) -> str:
 
 def infer_csv_schema(spark: SparkSession, path: str, options: dict | None = None) -> T.StructType:
     """Column types inferred by Spark from every value (sampling ratio 1)."""
-    opts = dict(CSV_OPTIONS)
-    opts.update(options or {})
+    opts = {**CSV_OPTIONS, "multiLine": must_stay_whole(spark, list_data_files(spark, path)), **(options or {})}
     opts.update({"inferSchema": "true", "samplingRatio": "1.0", "preferDate": "true"})
     return spark.read.options(**opts).csv(path).schema
 

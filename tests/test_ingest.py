@@ -2,6 +2,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabml.operators.state import latest_sales_table, upsert_latest_sales
 from tabml.sources import csv as csvsrc
@@ -119,3 +120,21 @@ def test_incremental_load_repeats_a_batch_that_was_not_recorded(spark, scratch):
     # stopped after the write: the ledger knows nothing of it
     load_new_batches(spark, f"{scratch}/inbox", f"{scratch}/t", f"{scratch}/ledger", GYM_COMPETITORS)
     assert read_loaded(spark, f"{scratch}/t", GYM_COMPETITORS).count() == 1
+
+
+def test_large_files_without_line_breaks_in_values_are_cut(spark, scratch):
+    schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("s", T.StringType())])
+    rows = [(i, f'made "up", value {i}') for i in range(20_000)]
+    plain, broken = f"{scratch}/plain", f"{scratch}/broken"
+    for path, more in ((plain, []), (broken, [(-1, "two\nlines")])):
+        spark.createDataFrame(rows + more, schema).coalesce(1).write.options(header=True, quote='"', escape='"').csv(path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 100_000)
+    try:
+        for path, count in ((plain, 20_000), (broken, 20_001)):
+            whole = csvsrc.read_csv_by_header(spark, path, schema)
+            cut = csvsrc.read_csv_by_header(spark, path, schema, whole_bytes=1000)
+            assert whole.rdd.getNumPartitions() == 1 and (cut.rdd.getNumPartitions() > 3) == (path == plain)
+            found = {tuple(r) for r in cut.select("n", "s").collect()}
+            assert len(found) == count and found == {tuple(r) for r in whole.select("n", "s").collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
