@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabml.functions.columns import month_start, sale_day
+from tabml.functions.columns import keyed_unit, month_start, sale_day
 from tabml.operators.levels import linked_levels
 from tabml.operators.nearest import nearest_earlier
-from tabml.plans.common import table
+from tabml.operators.prepare import set_aside_nulls
+from tabml.operators.ranks import ranked
+from tabml.operators.selection import product_sums, select_columns
+from tabml.plans.common import cached, table
+from tabml.plans.houses import CATEGORY_COLUMNS, SPLIT_SEED, fit_price_model, price_rows
 
 
 def _sales_once(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,3 +62,34 @@ def house_price_index(spark: SparkSession, folder: str) -> DataFrame:
     rows = [(month, n, None if level is None else 100 * math.exp(level))
             for month, n, level in zip(months, pairs, linked_levels(len(months), links), strict=True)]
     return spark.createDataFrame(rows, "month date, pairs bigint, index double")
+
+
+def house_column_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """The columns that explain house prices best, added one by one while the fit gains from them."""
+    sales = _sales_once(spark, folder)
+    offered = [c for c in sales.columns if c not in ("id", "date", "price")]
+    used, _ = set_aside_nulls(sales, offered)
+    count, places, sums = product_sums(used, ["price", *(c for c in offered if c not in CATEGORY_COLUMNS)], CATEGORY_COLUMNS)
+    steps = select_columns(count, {c: places[c] for c in ["price", *offered]}, sums, "price")
+    return spark.createDataFrame([(i + 1, *step) for i, step in enumerate(steps)], "step int, column string, adjusted_r2 double")
+
+
+FOLDS = 5
+
+
+def house_price_check(spark: SparkSession, folder: str) -> DataFrame:
+    """All sales by how far their price is from what a model expects that has seen no sale of the house.
+
+    Houses are dealt into five folds by a hash of their id. Each fold is judged by a model tuned on the other four.
+    """
+    used, _ = price_rows(_sales_once(spark, folder))
+    used = used.withColumn("fold", F.floor(keyed_unit("id", SPLIT_SEED) * FOLDS).cast("int"))
+
+    def build() -> list:
+        return [fit_price_model(used.filter(F.col("fold") != fold), handle_invalid="keep") for fold in range(FOLDS)]
+
+    fits = cached(spark, ("house_price_check", folder), build, "house_sales")
+    judged = [fit["tuning"].best_model.transform(fit["encoder"].transform(used.filter(F.col("fold") == fold)))
+              .select("id", "date", "fold", F.col("label").alias("price"), "prediction") for fold, fit in enumerate(fits)]
+    return ranked(reduce(DataFrame.unionByName, judged), [F.desc(F.abs(F.col("price") - F.col("prediction"))), F.col("id"), F.col("date")]).select(
+        "rank", "id", "date", "fold", "price", "prediction")

@@ -114,3 +114,17 @@ def test_missing_inputs_equal_plain_counts(spark, folder):
         needed = [c for j, c in found if j == job]
         assert (r.rows_total, r.rows_null) == (len(tables[job]), tables[job][column].isna().sum())
         assert r.rows_set_aside == tables[job][needed].isna().any(axis=1).sum()
+
+
+def test_segments_lie_close_together(spark, folder):
+    rows = pd.DataFrame([r.asDict() for r in retention._segmented(spark, folder).collect()])
+    sizes = rows.segment.value_counts()
+    assert sizes.index.tolist() == [1, 2, 3, 4, 5] and sizes.is_monotonic_decreasing
+    x = rows[retention.MEASURES].astype(float)
+    x = ((x - x.mean()) / x.std(ddof=0)).to_numpy()
+    means = np.array([x[rows.segment == s].mean(axis=0) for s in range(1, 6)])
+    apart = ((x[:, None] - means) ** 2).sum(axis=2)
+    own = apart[np.arange(len(x)), rows.segment - 1]
+    assert own.sum() <= 0.45 * (x**2).sum() and (own <= apart.min(axis=1) + 1e-12).mean() >= 0.98
+    profile = {r.segment: r.customers for r in retention.subscriber_segment_profile(spark, folder).collect()}
+    assert profile == sizes.to_dict()

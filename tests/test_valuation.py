@@ -51,3 +51,35 @@ def test_unlinked_months_and_scale(spark, scratch, data_root):
 
 def test_levels_follow_chains():
     assert linked_levels(4, [(0, 2, 1, 1.0), (2, 1, 2, 4.0), (3, 3, 5, 0.0)]) == pytest.approx([0, 3, 1, None])
+
+
+def test_selected_columns_equal_plain_fits(spark, data_root):
+    path = f"{data_root}/sf0.001"
+    found = [(r.step, r.column, r.adjusted_r2) for r in valuation.house_column_selection(spark, path).collect()]
+    sales = pd.read_parquet(f"{path}/house_sales.parquet").drop_duplicates(["id", "date"]).dropna()
+    y, chosen, steps, reached = sales.price.to_numpy(), [], [], 0.0
+    blocks = {c: pd.get_dummies(sales[c]).to_numpy(float)[:, 1:] if c in ("condition", "grade", "zipcode") else sales[[c]].to_numpy(float)
+              for c in sales.columns if c not in ("id", "date", "price")}
+    while True:
+        scores = {}
+        for c in blocks.keys() - set(chosen):
+            x = np.hstack([np.ones((len(y), 1)), *(blocks[b] for b in [*chosen, c])])
+            x = x / np.maximum(np.abs(x).max(axis=0), 1e-9)
+            rest = y - x @ np.linalg.lstsq(x, y, rcond=None)[0]
+            scores[c] = 1 - rest @ rest / ((y - y.mean()) ** 2).sum() * (len(y) - 1) / (len(y) - x.shape[1])
+        best = max(scores, key=scores.get)
+        if scores[best] - reached < 0.001:
+            break
+        reached = scores[best]
+        chosen.append(best)
+        steps.append((len(chosen), best, pytest.approx(reached, abs=1e-6)))
+    assert found == steps
+
+
+def test_each_sale_is_judged_by_a_model_that_never_saw_the_house(spark, data_root):
+    rows = pd.DataFrame([r.asDict() for r in valuation.house_price_check(spark, f"{data_root}/sf0.01").collect()])
+    assert sorted(rows["rank"]) == list(range(1, len(rows) + 1)) and set(rows.fold) == set(range(5))
+    assert (rows.groupby("id").fold.nunique() == 1).all()
+    gaps = (rows.price - rows.prediction).abs()[rows["rank"].argsort()]
+    assert (gaps.diff().dropna() <= 0).all()
+    assert 1 - ((rows.price - rows.prediction) ** 2).sum() / ((rows.price - rows.price.mean()) ** 2).sum() >= 0.85
