@@ -40,13 +40,6 @@ def index_category(df: DataFrame, col: str, out: str, handle_invalid: str = "err
     return model, model.transform(df)
 
 
-def index_categories(df: DataFrame, cols, outs, handle_invalid: str = "error"):
-    model = StringIndexer(inputCols=list(cols), outputCols=list(outs),
-                          handleInvalid=handle_invalid,
-                          stringOrderType="frequencyDesc").fit(df)
-    return model, model.transform(df)
-
-
 def decode_index(df: DataFrame, col: str, out: str) -> DataFrame:
     """Recover the category text from an index column's metadata."""
     return IndexToString(inputCol=col, outputCol=out).transform(df)
@@ -131,12 +124,6 @@ def one_hot_arrays(df: DataFrame, cols, suffix: str = "_vec") -> DataFrame:
     return out.drop(*[f"{c}__{end}" for c in cols for end in ("txt", "idx")])
 
 
-def assemble_features(df: DataFrame, cols, out: str = "features") -> DataFrame:
-    """Concatenate numbers and vectors in the order given; NULL or NaN fails."""
-    return VectorAssembler(inputCols=list(cols), outputCol=out,
-                           handleInvalid="error").transform(df)
-
-
 def feature_names(encoder_model, categorical, numeric, prefix_sep: str = "=",
                   numeric_first: bool = False):
     """Names of the assembled vector's positions, e.g. 'Gender=M', then the numerics.

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.ml.classification import (DecisionTreeClassifier, LogisticRegression,
                                        RandomForestClassifier)
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,20 +76,6 @@ def fit_random_forest(df: DataFrame, max_depth: int = 3, num_trees: int = 20,
     return forest_estimator(max_depth, num_trees, seed, features, label, max_bins).fit(df)
 
 
-def predict_values(model, df: DataFrame) -> DataFrame:
-    """Append ``prediction``."""
-    return model.transform(df)
-
-
-def predict_classes(model, df: DataFrame, probability_of: int | None = 1) -> DataFrame:
-    """Append ``rawPrediction``, ``probability`` and ``prediction``; with
-    ``probability_of``, also ``p`` = the probability of that class as a double."""
-    out = model.transform(df)
-    if probability_of is not None:
-        out = out.withColumn("p", vector_to_array(F.col("probability"))[probability_of])
-    return out
-
-
 def model_coefficients(spark: SparkSession, model, names) -> DataFrame:
     """(feature, coefficient) for each named position, then 'intercept'.
 

@@ -8,29 +8,6 @@ from pyspark.sql import functions as F
 from tabml.functions.columns import keyed_unit, row_unit
 
 
-def select_columns(df: DataFrame, cols) -> DataFrame:
-    """Keep the named columns, in the order given."""
-    return df.select(*cols)
-
-
-def rename_column(df: DataFrame, old: str, new: str) -> DataFrame:
-    return df.withColumnRenamed(old, new)
-
-
-def drop_columns(df: DataFrame, cols) -> DataFrame:
-    """Drop columns by name; names that do not exist are ignored."""
-    return df.drop(*cols)
-
-
-def derive_columns(df: DataFrame, exprs: dict) -> DataFrame:
-    """Add columns, or replace columns of the same name, in one projection."""
-    return df.withColumns(exprs)
-
-
-def filter_rows(df: DataFrame, condition) -> DataFrame:
-    return df.filter(condition)
-
-
 def active_rows(df: DataFrame, flag: str = "is_cancelled") -> DataFrame:
     """Rows known not to be cancelled: the flag is false. True and NULL go.
 
@@ -48,11 +25,6 @@ def dedupe_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def dedupe_on(df: DataFrame, keys) -> DataFrame:
-    """One row per key where rows equal in ``keys`` are promised to be copies."""
-    return df.dropDuplicates(list(keys))
-
-
 def any_null(cols):
     """True when any of the columns is NULL."""
     expr = F.lit(False)
@@ -96,15 +68,3 @@ def row_split(df: DataFrame, cols=None, seed: int = 42, train_share: float = 0.9
     cols = list(cols or df.columns)
     u = row_unit(cols, seed)
     return df.filter(u < train_share), df.filter(u >= train_share)
-
-
-def random_split(df: DataFrame, weights, seed: int = 42):
-    """Spark's sampling split; approximate sizes, seeded."""
-    return df.randomSplit(list(weights), seed)
-
-
-def preview_rows(df: DataFrame, n: int = 20, order_by=None) -> DataFrame:
-    """The first ``n`` rows; with ``order_by`` the choice is repeatable."""
-    if order_by:
-        df = df.orderBy(*order_by)
-    return df.limit(n)

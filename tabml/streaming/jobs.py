@@ -14,6 +14,8 @@ from the checkpoint.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,13 +27,20 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 TRIAL_LATENESS = "31 days"
 
 
-def use_rocksdb_state(spark: SparkSession):
-    """Keep large operator state (distinct rows, seen ids) in RocksDB on local disk
-    instead of executor memory, unless a provider was chosen explicitly."""
+@contextmanager
+def rocksdb_state(spark: SparkSession):
+    """Queries started within keep large state (distinct rows, seen ids) in RocksDB on local disk instead of
+    executor memory, unless a provider was chosen explicitly. The session's own setting comes back afterwards."""
     key = "spark.sql.streaming.stateStore.providerClass"
     current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+    chosen = current and not current.endswith("HDFSBackedStateStoreProvider")
+    if not chosen:
         spark.conf.set(key, ROCKSDB)
+    try:
+        yield
+    finally:
+        if not chosen:
+            spark.conf.set(key, current) if current else spark.conf.unset(key)
 
 
 def read_stream(spark: SparkSession, folder: str, table: str, glob: str | None = None,
@@ -94,10 +103,10 @@ def distinct_rows_stream(stream: DataFrame, out: str, checkpoint: str):
     Deduplication on all columns keeps every seen row in state (no watermark:
     late rows must not be dropped), which is why the state lives in RocksDB.
     """
-    use_rocksdb_state(stream.sparkSession)
-    q = (stream.dropDuplicates().writeStream.outputMode("append").format("parquet")
-               .option("path", out).option("checkpointLocation", checkpoint)
-               .trigger(availableNow=True).start())
+    with rocksdb_state(stream.sparkSession):
+        q = (stream.dropDuplicates().writeStream.outputMode("append").format("parquet")
+                   .option("path", out).option("checkpointLocation", checkpoint)
+                   .trigger(availableNow=True).start())
     return _run(q)
 
 
