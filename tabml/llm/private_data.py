@@ -272,15 +272,19 @@ def _right_form(kind: str, text: str) -> bool:
 def find_private(texts: list[str], chain: Chain) -> list[list[Span]]:
     """Spans of each text, ordered by kind and start. The patterns' spans all stay."""
     found = [by_patterns(text) for text in texts]
-    places, sequences = [], []
+    places: list[tuple[int, list[re.Match]]] = []
     for i, text in enumerate(texts):
+        done = 0  # where the words end that are to be decoded already
         for start, end in _surroundings(text):
-            while start and not text[start - 1].isspace():  # whole words
+            while start > done and not text[start - 1].isspace():  # whole words
                 start -= 1
-            words = list(itertools.takewhile(lambda m: m.start() < end, _word.finditer(text, start)))
-            if words:
+            words = list(itertools.takewhile(lambda m: m.start() < end, _word.finditer(text, max(start, done))))
+            if done and start <= done:
+                places[-1][1].extend(words)
+            elif words:
                 places.append((i, words))
-                sequences.append(_features([m[0] for m in words]))
+            done = words[-1].end() if words else done
+    sequences = [_features([m[0] for m in words]) for _, words in places]
     for (i, words), tags in zip(places, chain.decode(sequences), strict=True):
         begins = [t for t in range(len(tags)) if _TAGS[tags[t]][:1] == "B"]
         for t in begins:

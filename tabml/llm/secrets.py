@@ -279,14 +279,20 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     return with_spans(docs, lambda texts: find_secrets(texts, network))
 
 
+def value_only(text: str, span: Span) -> Span:
+    """A named secret without its name."""
+    kind, start, end, pattern = span
+    return (kind, _assign.match(text, start).start(1), end, pattern) if kind == "assign" else span
+
+
 def without_secrets(docs: DataFrame, label: str = "[secret]") -> DataFrame:
-    """`docs` with each secret in `text` replaced by `label`. Texts without secrets stay as they are."""
+    """`docs` with each secret in `text` replaced by `label`; names of secrets and texts without any stay as they are."""
     network, names = trained_network(), docs.columns
 
     def run(batch: pa.RecordBatch) -> dict:
         texts = batch["text"].to_pylist()
         found = find_secrets([t or "" for t in texts], network)
-        clean = [redacted(t, spans, label) if spans else t for t, spans in zip(texts, found, strict=True)]
+        clean = [redacted(t, [value_only(t, span) for span in spans], label) if spans else t for t, spans in zip(texts, found, strict=True)]
         return {**{c: batch[c] for c in names}, "text": pa.array(clean, pa.string())}
 
     return map_batches(docs, run, ", ".join(f"`{name}` {kind}" for name, kind in docs.dtypes), names)

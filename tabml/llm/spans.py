@@ -18,7 +18,7 @@ _SCHEMA = "array<struct<kind: string, start: int, end: int, pattern: boolean>>"
 
 
 def with_spans(docs: DataFrame, find: Callable[[list[str]], list[list[Span]]]) -> DataFrame:
-    """`docs` with a column `spans`; `find` gets a batch of whole texts, null ones as empty."""
+    """`docs` with a column `spans`, in place of any of that name; `find` gets a batch of whole texts, null ones as empty."""
     docs = docs.drop("spans")
     kinds = ", ".join(f"`{name}` {kind}" for name, kind in docs.dtypes)
 

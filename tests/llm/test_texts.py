@@ -2,6 +2,7 @@
 
 import re
 import string
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -78,6 +79,19 @@ def test_spelled_out_addresses_are_found_whole_and_in_capitals():
     assert found == [[("email", 3, 3 + len(address), False)] for address in made_up]
 
 
+def test_time_grows_with_the_length_of_texts_without_spaces():
+    chain = private_data.trained_chain()
+
+    def seconds(length):
+        text = ("字" * 149 + "7") * (length // 150)
+        start = time.process_time()
+        assert private_data.find_private([text], chain) == [[]]
+        return time.process_time() - start
+
+    seconds(10_000)
+    assert seconds(1_000_000) < 40 * max(seconds(100_000), 0.01)
+
+
 def test_secret_network_keeps_its_recall_on_new_findings():
     network, rows = secrets.trained_network(), secrets.labelled_findings(1000, seed=77)
     scores = secrets.finding_scores(rows, network)  # 0 for a secret that is no candidate
@@ -108,4 +122,4 @@ def test_secrets_are_replaced_and_other_rows_stay(spark, odd_documents):
     made_up = spark.createDataFrame([(9, 'x Token = "abcdefgh1" y', "en", "a"), (10, "password: short", "en", "a")], odd_documents.schema)
     rows = secrets.without_secrets(made_up.unionByName(odd_documents)).collect()
     texts = {r.doc_id: r.text for r in rows}
-    assert len(rows) == 12 and texts[9] == 'x [secret]" y' and texts[10] == "password: short" and texts[2] is None
+    assert len(rows) == 12 and texts[9] == 'x Token = "[secret]" y' and texts[10] == "password: short" and texts[2] is None
