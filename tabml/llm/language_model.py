@@ -1,15 +1,15 @@
 """Scoring texts with a log-bilinear language model.
 
-Words are counted over all training documents. The most frequent ones are symbols of
-their own; every other word belongs to one of a fixed number of classes by its last two bytes.
-The model predicts a symbol's vector as a sum of the linearly mapped vectors of the two
-symbols before it. It is trained by noise-contrastive estimation over all training texts: each
-task trains on its rows, and the parameters are averaged by the number of tokens.
-
-As the context is two symbols, the scores split into one table per context place, and the log
-of the normalising sum is a table over pairs of symbols. All three come from batched matrix
-products, so that a token's normalised log-probability is three look-ups. A rare word's
-probability is that of its class times its smoothed share of the class.
+Words are counted over all training documents. The most frequent ones are symbols of their own, more of them
+the larger the corpus; every other word belongs to one of a fixed number of classes by its last two bytes.
+The model guesses a vector for the next symbol as a sum of the linearly mapped vectors of the two symbols before it.
+It is trained by noise-contrastive estimation over all training texts: each task trains on its rows, and the
+parameters are averaged by the number of tokens.
+
+Symbols of similar frequency form groups; both their number and their size follow the square root of all. The probability of a symbol is that of its
+group after the context, times its own within the group after the context. So batched matrix products over the groups,
+and over the members of one group, normalise it exactly at a cost that grows with the square root of the vocabulary only.
+A rare word's probability is that of its class times its smoothed share of the class.
 """
 
 from __future__ import annotations
@@ -25,11 +25,18 @@ from pyspark.sql import functions as F
 from tabml.llm.common import checkpointed, key_remainder, lists, map_batches, read
 from tabml.llm.words import Words, mix, word_slices
 
-SYMBOLS, CLASSES = 1024, 128
-END = SYMBOLS + CLASSES
+#: Symbol 0 ends a text; then come the classes, then the words with a vector of their own.
+CLASSES = 128
+OWN = CLASSES + 1
+#: Own words for each cube root of the training tokens, and the fewest to have.
+OWN_WORDS, LEAST_OWN = 5, 1024
 #: Words whose counts every task holds; the counts of all others are joined.
 FREQUENT = 1 << 18
-SIZE, NOISE, BATCH, ROUNDS = 24, 48, 2048, 2
+SIZE, BATCH, ROUNDS = 24, 2048, 2
+#: Groups drawn as noise for a batch, and members drawn from each group.
+NOISE, MEMBER_NOISE = 32, 8
+#: Training tasks for each core: every task returns all parameters, so their number must not grow with the corpus.
+TASKS_PER_CORE = 4
 SMOOTH = 0.1
 
 
@@ -70,37 +77,40 @@ class Vocabulary:
         """Symbols of all words, and their counts, -1 where a word isn't among the frequent ones."""
         h = words.hash.view(np.int64)
         if not len(self.words):
-            return SYMBOLS + _word_class(words), np.full(len(h), -1)
+            return 1 + _word_class(words), np.full(len(h), -1)
         at = np.minimum(np.searchsorted(self.words, h), len(self.words) - 1)
         known = self.words[at] == h
-        return np.where(known, self.symbols[at], SYMBOLS + _word_class(words)), np.where(known, self.counts[at], -1)
+        return np.where(known, self.symbols[at], 1 + _word_class(words)), np.where(known, self.counts[at], -1)
 
     def shares(self) -> np.ndarray:
         """Smoothed share of each symbol in the training tokens."""
-        n = np.zeros(END + 1)
-        np.add.at(n, self.symbols[self.symbols < SYMBOLS], self.counts[self.symbols < SYMBOLS])
-        n[SYMBOLS:END], n[END] = self.class_tokens, self.texts
+        own = self.symbols >= OWN
+        n = np.zeros(OWN + own.sum())
+        n[self.symbols[own]] = self.counts[own]
+        n[0], n[1:OWN] = self.texts, self.class_tokens
         return (n + 0.5) / (n + 0.5).sum()
 
 
 def vocabulary(counts: DataFrame, texts: int) -> Vocabulary:
-    """What every task needs of `counts`; its size doesn't depend on the corpus."""
-    # words by sixteenths of a doubling of their count: as many of the highest steps as FREQUENT allows
+    """What every task needs of `counts`; it grows with the cube root of the corpus at most."""
+    classes = np.zeros((2, CLASSES), np.int64)
+    for c, n, distinct in counts.groupBy("class").agg(F.sum("n"), F.count("*")).collect():
+        classes[:, c] = n, distinct
+    total, distinct = (int(n) for n in classes.sum(axis=1))
+    n_own = max(LEAST_OWN, round(OWN_WORDS * (total + texts) ** (1 / 3)))
+    # words by sixteenths of a doubling of their count: as many of the highest steps as there is room for
     step = F.floor(F.log2("n") * 16)
     steps = counts.groupBy(step.alias("step")).count().toPandas().sort_values("step", ascending=False)
-    whole = steps["step"][steps["count"].cumsum() <= FREQUENT]
+    whole = steps["step"][steps["count"].cumsum() <= max(FREQUENT, 2 * n_own)]
     top = counts.filter(step >= (int(whole.min()) if len(whole) else 1 << 20)).toPandas()
     top = top.sort_values(["n", "word"], ascending=[False, True], ignore_index=True)
-    top["symbol"] = np.where(np.arange(len(top)) < SYMBOLS, np.arange(len(top)), SYMBOLS + top["class"])
-    own, classes = top[:SYMBOLS], np.zeros((2, CLASSES), np.int64)
-    for c, n, distinct in counts.groupBy("class").agg(F.sum("n"), F.count("*")).collect():
-        classes[:, c] = n, distinct
-    total, distinct = classes.sum(axis=1)
+    top["symbol"] = np.where(np.arange(len(top)) < n_own, OWN + np.arange(len(top)), 1 + top["class"])
+    own = top[:n_own]
     np.subtract.at(classes[0], own["class"], own["n"])
     np.subtract.at(classes[1], own["class"], 1)
     top = top.sort_values("word")
     return Vocabulary(top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64), top["symbol"].to_numpy(np.int64),
-                      *classes, texts, int(total) + texts, int(distinct) + (texts > 0))
+                      *classes, texts, total + texts, distinct + (texts > 0))
 
 
 def _sequence(symbols: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -108,63 +118,138 @@ def _sequence(symbols: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray
     place = np.arange(len(symbols)) + words.doc
     ends = words.word_bounds[1:] + np.arange(words.n_docs)
     out = np.empty(len(symbols) + words.n_docs, np.int64)
-    out[place], out[ends] = symbols, END
-    one, two = np.concatenate([[END], out[:-1]]), np.concatenate([[END, END], out[:-2]])[:len(out)]
-    two[np.concatenate([[0], ends[:-1] + 1])] = END
+    out[place], out[ends] = symbols, 0
+    one, two = np.concatenate([[0], out[:-1]]), np.concatenate([[0, 0], out[:-2]])[:len(out)]
+    two[np.concatenate([[0], ends[:-1] + 1])] = 0
     return out, one, two
 
 
-class LogBilinear:
-    """Parameters in one flat array: symbol vectors, a matrix for each context place, biases."""
+def _log_share(guess: np.ndarray, vectors: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Natural logarithm of the share that vector `at` has among all `vectors`, for each guess."""
+    out = np.empty(len(at))
+    for i in range(0, len(at), 4096):
+        own = at[i:i + 4096]
+        scores = vectors @ guess[i:i + 4096].T
+        scores -= scores.max(axis=0)
+        out[i:i + 4096] = scores[own, np.arange(len(own))]
+        out[i:i + 4096] -= np.log(np.exp(scores, out=scores).sum(axis=0))
+    return out
+
+
+def _summed(parts: np.ndarray, rows: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct `rows`, and the sum of the parts of each."""
+    seen = np.zeros(n_rows, bool)
+    seen[rows] = True
+    distinct, place = np.flatnonzero(seen), (np.cumsum(seen) - 1)[rows]
+    sums = np.empty((len(distinct), parts.shape[1]), np.float32)
+    for i, column in enumerate(np.ascontiguousarray(parts.T)):
+        sums[:, i] = np.bincount(place, column, len(distinct))
+    return distinct, sums
 
-    def __init__(self, flat: np.ndarray):
-        self.flat, n = flat, (END + 1) * SIZE
-        self.vectors = flat[:n].reshape(END + 1, SIZE)
-        self.maps = flat[n:n + 2 * SIZE * SIZE].reshape(2, SIZE, SIZE)
-        self.bias = flat[n + 2 * SIZE * SIZE:]
+
+def _pushed(scores: np.ndarray, log_noise: np.ndarray) -> np.ndarray:
+    """How likely the model takes a row for noise."""
+    return 1 / (1 + np.exp(np.minimum(scores - log_noise, 30)))
+
+
+def _group_size(symbols: int) -> int:
+    """A group has about four times as many members as there are groups."""
+    return 2 * int(np.ceil(np.sqrt(symbols)))
+
+
+class LogBilinear:
+    """Parameters in one flat array: vectors of symbols and groups, each with its bias last, and a matrix for each context place."""
+
+    def __init__(self, flat: np.ndarray, shares: np.ndarray):
+        self.flat, self.members = flat, _group_size(len(shares))
+        starts = np.arange(0, len(shares), self.members)
+        n, groups, width = len(shares), len(starts), SIZE + 1
+        self.vectors = flat[:n * width].reshape(n, width)
+        self.groups = flat[n * width:(n + groups) * width].reshape(groups, width)
+        self.maps = flat[(n + groups) * width:].reshape(2, SIZE, SIZE)
+        self.group_shares = np.add.reduceat(shares, starts)
+        self.own_shares = shares / self.group_shares[np.arange(n) // self.members]  # within the group
 
     @classmethod
     def start(cls, shares: np.ndarray) -> "LogBilinear":
         """At first the context says nothing, and symbols have their shares."""
-        rng = np.random.default_rng(3)
-        vectors = rng.normal(0, 0.3, (END + 1) * SIZE)
-        maps = rng.normal(0, 0.02, 2 * SIZE * SIZE)
-        return cls(np.concatenate([vectors, maps, np.log(shares)]))
-
-    def train(self, target: np.ndarray, one: np.ndarray, two: np.ndarray, shares: np.ndarray, past: np.ndarray,
-              rng: np.random.Generator, rate: float = 0.08) -> None:
+        rng, n = np.random.default_rng(3), len(shares)
+        groups = -(-n // _group_size(n))
+        model = cls(np.zeros((n + groups) * (SIZE + 1) + 2 * SIZE * SIZE), shares)
+        model.vectors[:], model.groups[:] = rng.normal(0, 0.3, model.vectors.shape), rng.normal(0, 0.3, model.groups.shape)
+        model.maps[:] = rng.normal(0, 0.02, model.maps.shape)
+        model.vectors[:, SIZE], model.groups[:, SIZE] = np.log(model.own_shares), np.log(model.group_shares)
+        return model
+
+    def train(self, target: np.ndarray, one: np.ndarray, two: np.ndarray, past: "LogBilinear", rng: np.random.Generator,
+              rate: float = 0.08) -> None:
         """One pass in small batches. Each batch shares its noise; `past` holds the squared slopes so far."""
-        log_noise, slope = np.log(shares * NOISE).astype(np.float32), np.zeros_like(self.flat)
-        own = LogBilinear(slope)
-        noises = np.searchsorted(np.cumsum(shares)[:-1], rng.random((len(target) // BATCH + 1, NOISE)))
-        for noise, i in zip(noises, range(0, len(target), BATCH)):
-            w, a, b = target[i:i + BATCH], one[i:i + BATCH], two[i:i + BATCH]
-            va, vb, vw, vn = self.vectors[a], self.vectors[b], self.vectors[w], self.vectors[noise]
-            guess = va @ self.maps[0] + vb @ self.maps[1]
-            real = 1 / (1 + np.exp(np.minimum(np.einsum("ij,ij->i", guess, vw) + (self.bias[w] - log_noise[w]), 30)))
-            false = -1 / (1 + np.exp(np.minimum(guess @ -vn.T - (self.bias[noise] - log_noise[noise]), 30)))
-            pull = real[:, None] * vw + false @ vn
-            parts = np.concatenate([real[:, None] * guess, pull @ self.maps[0].T, pull @ self.maps[1].T, false.T @ guess])
-            rows = np.concatenate([w, a, b, noise]).astype(np.uint16)
-            order = np.argsort(rows, kind="stable")
-            rows = rows[order]
-            starts = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
-            own.vectors[:] = 0
-            own.vectors[rows[starts]] = np.add.reduceat(parts[order], starts, axis=0)
-            own.maps[0], own.maps[1] = va.T @ pull, vb.T @ pull
-            own.bias[:] = np.bincount(w, real, END + 1) + np.bincount(noise, false.sum(axis=0), END + 1)
-            slope *= len(w) ** -0.5
-            past += slope * slope
-            self.flat += rate * slope / np.sqrt(past)
-
-    def tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Scores by context place (context x symbol, the second without bias) and log normaliser by pair."""
-        first = (self.vectors @ self.maps[0] @ self.vectors.T + self.bias).astype(np.float32)
-        second = (self.vectors @ self.maps[1] @ self.vectors.T).astype(np.float32)
-        # exp(first + second) summed over symbols is a matrix product of the two exponentials
-        top, top_two = first.max(axis=1), second.max(axis=1)
-        sums = np.exp(first - top[:, None]).astype(np.float64) @ np.exp(second - top_two[:, None]).astype(np.float64).T
-        return first, second, (np.log(np.maximum(sums, 1e-300)) + top[:, None] + top_two).astype(np.float32)
+        log_group = np.log(self.group_shares * NOISE).astype(np.float32)
+        log_own = np.log(self.own_shares * MEMBER_NOISE).astype(np.float32)
+        up_to, ups = np.cumsum(self.group_shares), np.cumsum(self.own_shares)
+        n_groups, width = len(self.groups), SIZE + 1
+        first = np.arange(n_groups) * self.members
+        for i in range(0, len(target), BATCH):
+            w = target[i:i + BATCH]
+            order = np.argsort(w.astype(np.int32) // self.members, kind="stable")
+            w, a, b = w[order], one[i:i + BATCH][order], two[i:i + BATCH][order]
+            g = w // self.members
+            va, vb = self.vectors[a, :SIZE], self.vectors[b, :SIZE]
+            guess = np.ones((len(w), width), np.float32)
+            guess[:, :SIZE] = va @ self.maps[0] + vb @ self.maps[1]
+            # which group comes next
+            noise = np.minimum(np.searchsorted(up_to, rng.random(NOISE)), n_groups - 1)
+            vg, vn = self.groups[g], self.groups[noise]
+            real = _pushed(np.einsum("ij,ij->i", guess, vg), log_group[g])
+            false = _pushed(guess @ vn.T, log_group[noise]) - 1
+            pull = real[:, None] * vg + false @ vn
+            starts = np.flatnonzero(np.concatenate([[True], g[1:] != g[:-1]]))
+            present = g[starts]
+            seen, sums = _summed(np.concatenate([real[:, None] * guess, false.T @ guess]), np.concatenate([g, noise]), n_groups)
+            # which of its members: each group's shares add up to 1 in `ups`
+            drawn = np.searchsorted(ups, present[:, None] + rng.random((len(present), MEMBER_NOISE)))
+            drawn = np.clip(drawn, first[present][:, None], np.minimum(first[present] + self.members, len(self.vectors))[:, None] - 1)
+            vw = self.vectors[w]
+            real = _pushed(np.einsum("ij,ij->i", guess, vw), log_own[w])
+            pull += real[:, None] * vw
+            away = np.empty((*drawn.shape, width), np.float32)
+            for j, part in enumerate(map(slice, starts, [*starts[1:], len(g)])):
+                vd = self.vectors[drawn[j]]
+                false = _pushed(guess[part] @ vd.T, log_own[drawn[j]]) - 1
+                pull[part] += false @ vd
+                away[j] = false.T @ guess[part]
+            pull = pull[:, :SIZE]
+            parts = np.zeros((3 * len(w) + drawn.size, width), np.float32)
+            parts[:len(w)], parts[3 * len(w):] = real[:, None] * guess, away.reshape(-1, width)
+            parts[len(w):2 * len(w), :SIZE], parts[2 * len(w):3 * len(w), :SIZE] = pull @ self.maps[0].T, pull @ self.maps[1].T
+            touched, slopes = _summed(parts, np.concatenate([w, a, b, drawn.ravel()]), len(self.vectors))
+            scale = np.float32(len(w) ** -0.5)
+            for values, squares, at, slope in (
+                    (self.vectors, past.vectors, touched, slopes),
+                    (self.groups, past.groups, seen, sums),
+                    (self.maps, past.maps, slice(None), np.stack([va.T @ pull, vb.T @ pull]))):
+                slope = slope * scale
+                squares[at] += slope * slope
+                values[at] += rate * slope / np.sqrt(squares[at])
+
+    def log_probabilities(self, target: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+        """Natural logarithm of each target's probability after its context; over all symbols they add up to 1."""
+        first, second = (self.vectors[:, :SIZE] @ m for m in self.maps)
+        out = np.empty(len(target))
+        for i in range(0, len(target), 1 << 16):
+            w = target[i:i + (1 << 16)]
+            order = np.argsort((w // self.members).astype(np.int32), kind="stable")
+            w = w[order]
+            guess = np.ones((len(w), SIZE + 1), self.flat.dtype)
+            guess[:, :SIZE] = first[one[i:i + (1 << 16)][order]] + second[two[i:i + (1 << 16)][order]]
+            g = w // self.members
+            log_p = _log_share(guess, self.groups, g)
+            bounds = np.searchsorted(g, np.arange(len(self.groups) + 1))
+            for group in np.flatnonzero(np.diff(bounds)):
+                part, start = slice(bounds[group], bounds[group + 1]), group * self.members
+                log_p[part] += _log_share(guess[part], self.vectors[start:start + self.members], w[part] - start)
+            out[i + order] = log_p
+        return out
 
 
 def fit_language_model(docs: DataFrame, words: Vocabulary, rounds: int = ROUNDS) -> LogBilinear:
@@ -174,24 +259,25 @@ def fit_language_model(docs: DataFrame, words: Vocabulary, rounds: int = ROUNDS)
 
     def trained(flat: np.ndarray):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own, past, seen = LogBilinear(flat.astype(np.float32)), np.full(len(flat), 1e-2, np.float32), 0
+            own, past, seen = (LogBilinear(flat.astype(np.float32), shares), LogBilinear(np.full(len(flat), 1e-2, np.float32), shares), 0)
             rng = np.random.default_rng(9)
             for batch in batches:
                 for part in word_slices(batch["text"]):
                     sequence = _sequence(words.look_up(part)[0], part)
                     order = rng.permutation(len(sequence[0]))
-                    own.train(*(s[order] for s in sequence), shares, past, rng)
+                    own.train(*(s[order] for s in sequence), past, rng)
                     seen += len(order)
             if seen:
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(flat), dtype=np.int32)), pa.array(own.flat.astype(float) * seen),
                                                   pa.array(np.full(len(flat), seen))], names=["at", "value", "seen"])
         return run
 
+    texts = docs.select("text").coalesce(TASKS_PER_CORE * docs.sparkSession.sparkContext.defaultParallelism)
     for _ in range(rounds):
-        rows = (docs.select("text").mapInArrow(trained(model.flat), "at int, value double, seen long")
+        rows = (texts.mapInArrow(trained(model.flat), "at int, value double, seen long")
                 .groupBy("at").agg((F.sum("value") / F.sum("seen")).alias("value")).toPandas())
         if len(rows):
-            model = LogBilinear(rows.sort_values("at")["value"].to_numpy(float).copy())
+            model = LogBilinear(rows.sort_values("at")["value"].to_numpy(float).copy(), shares)
     return model
 
 
@@ -201,24 +287,23 @@ def score_texts(docs: DataFrame, counts: DataFrame, words: Vocabulary, model: Lo
     `score` is the model's log10 probability of the text and its end, `base_score` that of
     smoothed word counts alone.
     """
-    tables = model.tables()
+    model = LogBilinear(model.flat.astype(np.float32), words.shares())
     by_class = np.log10(words.class_tokens + SMOOTH * (words.class_words + 1))
     by_all = np.log10(words.tokens + SMOOTH * (words.distinct + 1))
     end = np.log10(words.texts + SMOOTH)
 
     def score(batch: pa.RecordBatch) -> dict:
-        first, second, norm = tables
         out, rare, bounds = [], [], [np.zeros(1, np.int64)]
         for part in word_slices(batch["text"]):
             symbols, n = words.look_up(part)
             sequence, one, two = _sequence(symbols, part)
-            log_p = (first[one, sequence] + second[two, sequence] - norm[one, two]).astype(float)
+            log_p = model.log_probabilities(sequence, one, two)
             starts = part.word_bounds[:-1] + np.arange(part.n_docs)
             total = np.add.reduceat(log_p, starts) / np.log(10)
             known = n >= 0
             log_n = np.where(known, np.log10(np.maximum(n, 0) + SMOOTH), 0)
-            in_class = symbols >= SYMBOLS
-            share = np.where(in_class, log_n - by_class[np.where(in_class, symbols - SYMBOLS, 0)], 0)
+            in_class = symbols < OWN
+            share = np.where(in_class, log_n - by_class[np.where(in_class, symbols - 1, 0)], 0)
             tokens = part.counts + 1
             base = np.bincount(part.doc, log_n, part.n_docs) + end - tokens * by_all
             out.append(np.stack([tokens, np.bincount(part.doc, known, part.n_docs) + (words.texts > 0), base,

@@ -44,16 +44,27 @@ def test_language_model_is_normalised_and_counts_exactly(spark, odd_documents):
     found = language_model.language_model_scores(docs, F.col("doc_id") % 10 == 0).collect()
     assert len(found) == 400 and {r.train_tokens for r in found} == {360 * 7 - 0}
     assert all(r.score > r.base_score and r.n_known == r.n_tokens == 7 for r in found)
-    counts = language_model.count_words(docs)
-    model = language_model.LogBilinear.start(language_model.vocabulary(counts, 400).shares())
-    first, second, norm = model.tables()
-    total = np.exp(first[3] + second[5] - norm[3, 5]).sum()
-    assert abs(total - 1) < 1e-3
+    words = language_model.vocabulary(language_model.count_words(docs), 400)
+    model, symbols = language_model.fit_language_model(docs, words), np.arange(len(words.shares()))
+    for one, two in ((0, 0), (language_model.OWN, 0), (3, language_model.OWN + 4)):
+        after = model.log_probabilities(symbols, np.full(len(symbols), one), np.full(len(symbols), two))
+        assert abs(np.exp(after).sum() - 1) < 1e-6
     odd = language_model.language_model_scores(odd_documents, F.lit(False)).collect()
     assert len(odd) == odd_documents.count() and {r.n_tokens for r in odd if r.doc_id in (2, 3, 4)} == {1}
     assert len(language_model.language_model_scores(odd_documents, F.lit(True)).collect()) == odd_documents.count()
 
 
+def test_words_of_their_own_grow_with_the_corpus(spark):
+    def own_words(repeats):
+        counts = spark.range(20_000).selectExpr("id as word", "id % 128 as class", f"{repeats} * (1 + 100000 div (id + 1)) as n")
+        words = language_model.vocabulary(counts, 10)
+        assert words.class_tokens.sum() + words.counts[words.symbols >= language_model.OWN].sum() + 10 == words.tokens
+        return (words.symbols >= language_model.OWN).sum()
+
+    few, many = own_words(1), own_words(20 * 64)
+    assert few == language_model.LEAST_OWN < many and abs(own_words(20 * 64 * 8) - 2 * many) <= 2
+
+
 def test_private_data_patterns_match_plain_expressions():
     chain = private_data.trained_chain()
     texts = ["a@b@c.d.e x.y@z a@b.c@d.e.f @a.b@c.d", "1.2.3.4.5.6.7.8 999.1.1.1 01.002.3.255", "4111 1111 1111 1111, 4111111111111112",
