@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabml.functions.columns import keyed_unit, month_start, sale_day
 from tabml.operators.levels import linked_levels
 from tabml.operators.nearest import nearest_earlier
+from tabml.operators.places import nearest_places
 from tabml.operators.prepare import set_aside_nulls
 from tabml.operators.ranks import ranked
 from tabml.operators.selection import product_sums, select_columns
@@ -44,6 +45,39 @@ SELECT id, date, rank, comparable_id, comparable_date, comparable_price FROM ran
 """
 
 
+def house_neighbour_areas(spark: SparkSession, folder: str, n: int = 15) -> DataFrame:
+    """Mean living area and lot of the ``n`` houses nearest to each house, so that new houses get these inputs too.
+
+    A house counts once, as last sold. Houses without a valid location are left out, also as neighbours.
+    """
+    last = F.max_by(F.struct("lat", "long", "sqft_living", "sqft_lot"), "date").alias("last")
+    houses = (table(spark, folder, "house_sales").groupBy("id").agg(last)
+              .select("id", "last.lat", "last.long", F.struct("last.sqft_living", "last.sqft_lot").alias("value"))
+              .filter("lat between -90 and 90 and long between -180 and 180"))
+
+    def mean(name: str) -> Column:
+        known = F.filter(F.col("found.value")[name], lambda v: v.isNotNull())
+        return F.try_divide(F.aggregate(known, F.lit(0.0), lambda a, b: a + b), F.size(known))
+
+    return nearest_places(houses, n).select(
+        "id", F.size("found").alias("neighbours"), F.try_element_at("found", F.lit(-1))["metres"].alias("farthest_m"),
+        mean("sqft_living").alias("sqft_living15"), mean("sqft_lot").alias("sqft_lot15"))
+
+
+HOUSE_NEIGHBOUR_AREAS_SQL = """
+WITH h AS (SELECT * FROM (SELECT DISTINCT ON (id) * FROM house_sales ORDER BY id, date DESC)
+           WHERE lat BETWEEN -90 AND 90 AND long BETWEEN -180 AND 180),
+found AS (
+  SELECT a.id, min({'m': CAST(round(round(2 * 6371000 * asin(sqrt(least(1, pow(sin(radians(b.lat - a.lat) / 2), 2)
+                   + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(b.long - a.long) / 2), 2)))), 6)) AS BIGINT),
+                    'id': b.id, 'living': b.sqft_living, 'lot': b.sqft_lot}, 15) AS near
+  FROM h a JOIN h b ON a.id <> b.id GROUP BY a.id)
+SELECT h.id, CAST(coalesce(len(near), 0) AS INTEGER) AS neighbours, near[-1].m AS farthest_m,
+       list_avg([x.living FOR x IN near]) AS sqft_living15, list_avg([x.lot FOR x IN near]) AS sqft_lot15
+FROM h LEFT JOIN found USING (id)
+"""
+
+
 def house_price_index(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly price index (first month 100) from houses that sold more than once.
 
