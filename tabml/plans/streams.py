@@ -14,10 +14,18 @@ def _glob(table: str) -> str:
     return f"{table}.parquet"
 
 
+def _arriving(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
+    """The table as a stream, be it one Parquet file or a folder of them.
+
+    A stream takes a single file only by a pattern, hence the braces.
+    """
+    return jobs.read_stream(spark, f"{sf_dir.rstrip('/')}/{{{table}.parquet}}", table)
+
+
 def chapter_views_stream_country_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Running counts of rows, active rows and next-month-inactive rows per country group."""
     base = run_folder(spark, "chapter_views_stream_country_counts")
-    stream = jobs.read_stream(spark, sf_dir, "chapter_views", _glob("chapter_views"))
+    stream = _arriving(spark, sf_dir, "chapter_views")
     jobs.country_counts_stream(stream, f"{base}/out", f"{base}/checkpoint")
     return jobs.latest_snapshot(spark, f"{base}/out")
 

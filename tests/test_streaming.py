@@ -77,3 +77,15 @@ def test_dedupe_and_labels_restart_with_late_rows(spark, scratch, data_root):
         F.count(F.lit(1)).alias("trials"),
         F.sum(F.coalesce(F.col("payments_made") >= 1, F.lit(False)).cast("long")).alias("c"))
     assert rows_key(daily.collect()) == rows_key(want.collect())
+
+
+def _in_several_files(spark, data_root, folder, table):
+    """The small tables' ``table`` again, as a folder of three Parquet files."""
+    spark.read.parquet(f"{data_root}/sf0.001/{table}.parquet").repartition(3).write.parquet(f"{folder}/{table}.parquet")
+    return folder
+
+
+def test_country_counts_of_a_table_in_several_files(spark, scratch, data_root):
+    folder = _in_several_files(spark, data_root, scratch, "chapter_views")
+    got, want = (streams.chapter_views_stream_country_counts(spark, f) for f in (folder, f"{data_root}/sf0.001"))
+    assert rows_key(got.collect()) == rows_key(want.collect()) != []
