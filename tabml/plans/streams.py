@@ -41,7 +41,7 @@ def chapter_views_stream_dedupe(spark: SparkSession, sf_dir: str) -> DataFrame:
 def free_trials_stream_daily_conversions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Trials and conversions per event-time day, copies once, late rows accepted."""
     base = run_folder(spark, "free_trials_stream_daily_conversions")
-    stream = jobs.read_stream(spark, sf_dir, "free_trials", _glob("free_trials"))
+    stream = _arriving(spark, sf_dir, "free_trials")
     jobs.daily_conversions_stream(stream, f"{base}/out", f"{base}/checkpoint")
     return jobs.latest_snapshot(spark, f"{base}/out")
 

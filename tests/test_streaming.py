@@ -95,3 +95,9 @@ def test_distinct_rows_of_a_table_in_several_files(spark, scratch, data_root):
     folder = _in_several_files(spark, data_root, scratch, "chapter_views")
     got = streams.chapter_views_stream_dedupe(spark, folder)
     assert rows_key(got.collect()) == rows_key(spark.read.parquet(f"{folder}/chapter_views.parquet").distinct().collect())
+
+
+def test_daily_conversions_of_a_table_in_several_files(spark, scratch, data_root):
+    folder = _in_several_files(spark, data_root, scratch, "free_trials")
+    got, want = (streams.free_trials_stream_daily_conversions(spark, f) for f in (folder, f"{data_root}/sf0.001"))
+    assert rows_key(got.collect()) == rows_key(want.collect()) != []
