@@ -107,3 +107,10 @@ def test_labels_of_a_table_in_several_files(spark, scratch, data_root):
     folder = _in_several_files(spark, data_root, scratch, "free_trials")
     got, want = (streams.free_trials_stream_labeling(spark, f) for f in (folder, f"{data_root}/sf0.001"))
     assert rows_key(got.select("trial_id", "label").collect()) == rows_key(want.select("trial_id", "label").collect()) != []
+
+
+def test_scores_of_a_table_in_several_files(spark, scratch, data_root):
+    folder = _in_several_files(spark, data_root, scratch, "chapter_views")
+    got, want = (streams.subscriber_views_stream_scoring(spark, f).select("customer_id", "observation_date", "label")
+                 for f in (folder, f"{data_root}/sf0.001"))
+    assert rows_key(got.collect()) == rows_key(want.collect()) != []
