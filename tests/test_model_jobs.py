@@ -128,3 +128,8 @@ def test_segments_lie_close_together(spark, folder):
     assert own.sum() <= 0.45 * (x**2).sum() and (own <= apart.min(axis=1) + 1e-12).mean() >= 0.98
     profile = {r.segment: r.customers for r in retention.subscriber_segment_profile(spark, folder).collect()}
     assert profile == sizes.to_dict()
+
+
+def test_segments_read_the_observations_once(spark, data_root):
+    """What is returned reads the measures that were kept, not the table again."""
+    assert retention.subscriber_segments(spark, f"{data_root}/sf0.001").inputFiles() == []
