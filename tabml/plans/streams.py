@@ -52,16 +52,12 @@ def free_trials_stream_labeling(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def subscriber_views_stream_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Observations scored as they arrive by the tuned views model, saved beforehand."""
-    from pyspark.ml import PipelineModel
-
     from tabml.plans.subscribers import _tuned
 
     base = run_folder(spark, "subscriber_views_stream_scoring")
     fit = _tuned(spark, sf_dir, "views")
-    PipelineModel(stages=list(fit["encoder"].stages) + [fit["tuning"].best_model]) \
-        .write().overwrite().save(f"{base}/model")
     stream = _arriving(spark, sf_dir, "chapter_views")
-    jobs.score_views_stream(stream, f"{base}/model", f"{base}/out", f"{base}/checkpoint")
+    jobs.score_views_stream(stream, fit["model"], f"{base}/out", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/out")
 
 

@@ -144,24 +144,22 @@ def trial_labels_stream(stream: DataFrame, out: str, checkpoint: str,
 
 
 def score_views_stream(stream: DataFrame, model_path: str, out: str, checkpoint: str):
-    """Score arriving observations with a saved views pipeline and append predictions.
+    """Score arriving observations with a saved views model and append predictions.
 
     The same preparation as training applies (active rows, NULL counts as 0);
     rows with a NULL model input or a category the model has not seen are set
-    aside by the pipeline.
+    aside.
     """
-    from pyspark.ml import PipelineModel
-
     from tabml.functions.columns import zero_if_null
+    from tabml.operators.weights import with_scores
 
-    model = PipelineModel.load(model_path)
+    categories = ["payment_method_type", "country", "rebill_period_in_months"]
     prepared = (stream.filter(F.col("is_cancelled") == F.lit(False))
                       .withColumns({c: zero_if_null(c) for c in
                                     ["firstSub", "all_time_views", "last_month_views"]})
                       .withColumn("label", zero_if_null("next_month_views").cast("int"))
-                      .dropna(subset=["age", "payment_method_type", "country",
-                                      "rebill_period_in_months"]))
-    scored = model.transform(prepared).select("customer_id", "observation_date", "label",
+                      .dropna(subset=["age", *categories]))
+    scored = with_scores(prepared, model_path, categories, "prediction").select("customer_id", "observation_date", "label",
                                               F.col("prediction").cast("double"))
     q = (scored.writeStream.outputMode("append").format("parquet").option("path", out)
                .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
