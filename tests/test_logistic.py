@@ -3,6 +3,7 @@ import pytest
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import functions as F
 
+from tabml.operators import logistic
 from tabml.operators.logistic import tune_logistic
 from tabml.operators.models import logistic_estimator
 from tabml.operators.tuning import accuracy_score
@@ -24,3 +25,25 @@ def test_joint_fits_equal_single_ones(spark):
     best = logistic_estimator(*found.best_params).setTol(1e-10).fit(wide)
     assert [*found.best_model.coefficients] == pytest.approx([*best.coefficients], abs=1e-4)
     assert found.best_model.intercept == pytest.approx(best.intercept, abs=1e-4)
+
+
+def test_many_rows_take_few_passes(spark, monkeypatch):
+    n, passes, totals = 300_000, [], logistic._totals
+    x, g = F.pmod(F.xxhash64("id"), F.lit(100)), F.pmod(F.xxhash64("id", F.lit(1)), F.lit(4))
+    chance = F.pmod(F.xxhash64("id", F.lit(2)), F.lit(1000)) / 1000
+    df = spark.range(0, n, 1, 2).select(g.cast("int").alias("g"), x.cast("int").alias("x"), (
+        chance < 1 / (1 + F.exp(4 - 0.08 * x + 2 * (g == 1).cast("int")))).cast("int").alias("label"))
+    monkeypatch.setattr(logistic, "_totals", lambda blocks, *a: passes.append(blocks.agg(F.sum(F.length("y"))).first()[0]) or totals(blocks, *a))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2000)
+    try:
+        found = {}
+        for many in (n * 2, n // 2):
+            monkeypatch.setattr(logistic, "MANY", many)
+            passes.clear()
+            model = tune_logistic(df, (F.col("x") % 10 == 0).cast("int"), {"g": 3}, ["x"], [(0.001, 0.0), (0.01, 0.5)]).best_model
+            found[many] = sum(passes), [*model.coefficients, model.intercept]
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    (plain, slow), (begun, fast) = found.values()
+    assert begun < 0.9 * plain
+    assert fast == pytest.approx(slow, abs=1e-4)
